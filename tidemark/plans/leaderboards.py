@@ -145,3 +145,72 @@ def hot_failing_users(spark: SparkSession, source_dir: str, n: int = 5) -> DataF
     """The ``n`` accounts with most failed logins per window."""
     return top_n(login_fail_counts(spark, source_dir), "window_end", "user_id", n,
                  count_col="fails")
+
+
+# Reference SQL (DuckDB) for the jobs above.
+def _sql():
+    from tidemark.plans.reference_sql import ranked_sql, report_sql, window_counts_sql
+    from tidemark.sources.access_log import ACCESS_PARSED_SQL
+    from tidemark.sources.behavior import BEHAVIOR_PARSED_SQL
+    from tidemark.sources.typed_events import LOGIN_VALID_SQL
+    hour, five_min, minute, five_s = 3_600_000_000, 300_000_000, 60_000_000, 5_000_000
+    views = window_counts_sql(BEHAVIOR_PARSED_SQL, "behavior_events", ["item_id"],
+                              "behavior = 'pv'", hour, five_min)
+    buys = window_counts_sql(BEHAVIOR_PARSED_SQL, "behavior_events", ["item_id"],
+                             "behavior = 'buy'", hour, five_min)
+    cats = window_counts_sql(BEHAVIOR_PARSED_SQL, "behavior_events", ["category_id"],
+                             "behavior = 'pv'", hour, five_min)
+    cat_items = window_counts_sql(BEHAVIOR_PARSED_SQL, "behavior_events",
+                                  ["category_id", "item_id"], "behavior = 'pv'", hour, five_min)
+    users = window_counts_sql(BEHAVIOR_PARSED_SQL, "behavior_events", ["user_id"],
+                              "behavior = 'pv'", hour, five_min)
+    hits = window_counts_sql(ACCESS_PARSED_SQL, "access_events", ["url"], "method = 'GET'",
+                             minute, five_s)
+    wide = window_counts_sql(ACCESS_PARSED_SQL, "access_events", ["url"], "method = 'GET'",
+                             6 * hour, 6 * five_min)
+    ips = window_counts_sql(ACCESS_PARSED_SQL, "access_events", ["ip"], "true", minute, five_s)
+    by_method = window_counts_sql(ACCESS_PARSED_SQL, "access_events", ["method", "url"], "true",
+                                  minute, five_s)
+    fails = window_counts_sql(LOGIN_VALID_SQL, "login_valid", ["user_id"],
+                              "event_type = 'fail'", minute, five_s, "fails",
+                              "event_time * 1000000")
+    hot_items_sql = ranked_sql(views, ["window_end"], ["item_id"], 3)
+    hot_urls_sql = ranked_sql(hits, ["window_end"], ["url"], 5)
+    return {
+        "item_view_counts": views,
+        "hot_items": hot_items_sql,
+        "hot_items_bought": ranked_sql(buys, ["window_end"], ["item_id"], 3),
+        "item_view_ranks": ranked_sql(views, ["window_end"], ["item_id"], None),
+        "hot_items_report": report_sql(hot_items_sql, "item_id", "商品ID="),
+        "hot_categories": ranked_sql(cats, ["window_end"], ["category_id"], 3),
+        "hot_items_per_category": ranked_sql(
+            cat_items, ["window_end", "category_id"], ["item_id"], 3,
+            out_cols=["window_end", "category_id", "rank", "item_id", "cnt"]),
+        "heavy_viewers": ranked_sql(users, ["window_end"], ["user_id"], 5),
+        "behavior_counts_per_window": f"""WITH {BEHAVIOR_PARSED_SQL},
+fanned AS (SELECT behavior, user_id,
+  (CAST(floor(epoch_us(ts) / {five_min}) AS BIGINT) + i) * {five_min} AS end_us
+  FROM behavior_events, range(1, 13) r(i))
+SELECT make_timestamp(end_us) AS window_end, behavior, count(*) AS events,
+       count(DISTINCT user_id) AS users FROM fanned GROUP BY end_us, behavior""",
+        "item_view_counts_hourly": f"""WITH {BEHAVIOR_PARSED_SQL}
+SELECT make_timestamp((CAST(floor(epoch_us(ts) / {hour}) AS BIGINT) + 1) * {hour}) AS window_end,
+       item_id, count(*) AS cnt
+FROM behavior_events WHERE behavior = 'pv' GROUP BY ALL""",
+        "url_view_counts": hits,
+        "hot_urls": hot_urls_sql,
+        "hot_urls_wide": ranked_sql(wide, ["window_end"], ["url"], 5),
+        "url_view_ranks": ranked_sql(hits, ["window_end"], ["url"], None),
+        "hot_urls_report": report_sql(hot_urls_sql, "url", "访问的="),
+        "hot_ips": ranked_sql(ips, ["window_end"], ["ip"], 5),
+        "url_hits_by_method": by_method,
+        "url_hits_hourly": f"""WITH {ACCESS_PARSED_SQL}
+SELECT make_timestamp((CAST(floor(epoch_us(ts) / {hour}) AS BIGINT) + 1) * {hour}) AS window_end,
+       url, count(*) AS cnt
+FROM access_events WHERE method = 'GET' GROUP BY ALL""",
+        "login_fail_counts": fails,
+        "hot_failing_users": ranked_sql(fails, ["window_end"], ["user_id"], 5, "fails"),
+    }
+
+
+REFERENCE_SQL = _sql()

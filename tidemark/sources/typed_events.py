@@ -50,3 +50,26 @@ def login_events(events: DataFrame) -> DataFrame:
 def order_events(events: DataFrame) -> DataFrame:
     """Usable order events: non-null order and event time in range, with ``ts``."""
     return clean(validate_events(events, "order_id")).select(*ORDER_COLUMNS, "ts")
+
+
+# Reference SQL (DuckDB) fragments: usable login and order rows, as common
+# table expressions named ``login_valid`` and ``order_valid``.
+LOGIN_VALID_SQL = """
+login_valid AS (
+  SELECT event_id, user_id, ip, event_type, event_time, make_timestamp(event_time * 1000000) AS ts
+  FROM login_events
+  WHERE user_id IS NOT NULL AND event_time BETWEEN 0 AND 253402300799
+)
+"""
+
+ORDER_VALID_SQL = """
+order_valid AS (
+  SELECT event_id, order_id, event_type, event_time, make_timestamp(event_time * 1000000) AS ts
+  FROM order_events
+  WHERE order_id IS NOT NULL AND event_time BETWEEN 0 AND 253402300799
+)
+"""
+
+# Reference SQL (DuckDB): the clean tables of login and order validation.
+LOGIN_EVENTS_INGEST_SQL = "WITH " + LOGIN_VALID_SQL + " SELECT * FROM login_valid"
+ORDER_EVENTS_INGEST_SQL = "WITH " + ORDER_VALID_SQL + " SELECT * FROM order_valid"
