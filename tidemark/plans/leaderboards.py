@@ -147,7 +147,6 @@ def hot_failing_users(spark: SparkSession, source_dir: str, n: int = 5) -> DataF
                  count_col="fails")
 
 
-# Reference SQL (DuckDB) for the jobs above.
 def _sql():
     from tidemark.plans.reference_sql import ranked_sql, report_sql, window_counts_sql
     from tidemark.sources.access_log import ACCESS_PARSED_SQL
@@ -213,4 +212,26 @@ FROM access_events WHERE method = 'GET' GROUP BY ALL""",
     }
 
 
-REFERENCE_SQL = _sql()
+_REFERENCE = _sql()
+
+# Reference SQL (DuckDB), one statement per job of this module.
+ITEM_VIEW_COUNTS_SQL = _REFERENCE["item_view_counts"]
+HOT_ITEMS_SQL = _REFERENCE["hot_items"]
+HOT_ITEMS_BOUGHT_SQL = _REFERENCE["hot_items_bought"]
+ITEM_VIEW_RANKS_SQL = _REFERENCE["item_view_ranks"]
+HOT_ITEMS_REPORT_SQL = _REFERENCE["hot_items_report"]
+HOT_CATEGORIES_SQL = _REFERENCE["hot_categories"]
+HOT_ITEMS_PER_CATEGORY_SQL = _REFERENCE["hot_items_per_category"]
+HEAVY_VIEWERS_SQL = _REFERENCE["heavy_viewers"]
+BEHAVIOR_COUNTS_PER_WINDOW_SQL = _REFERENCE["behavior_counts_per_window"]
+ITEM_VIEW_COUNTS_HOURLY_SQL = _REFERENCE["item_view_counts_hourly"]
+URL_VIEW_COUNTS_SQL = _REFERENCE["url_view_counts"]
+HOT_URLS_SQL = _REFERENCE["hot_urls"]
+HOT_URLS_WIDE_SQL = _REFERENCE["hot_urls_wide"]
+URL_VIEW_RANKS_SQL = _REFERENCE["url_view_ranks"]
+HOT_URLS_REPORT_SQL = _REFERENCE["hot_urls_report"]
+HOT_IPS_SQL = _REFERENCE["hot_ips"]
+URL_HITS_BY_METHOD_SQL = _REFERENCE["url_hits_by_method"]
+URL_HITS_HOURLY_SQL = _REFERENCE["url_hits_hourly"]
+LOGIN_FAIL_COUNTS_SQL = _REFERENCE["login_fail_counts"]
+HOT_FAILING_USERS_SQL = _REFERENCE["hot_failing_users"]
