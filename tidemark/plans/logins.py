@@ -15,13 +15,19 @@ from tidemark.functions.timecols import utc_date
 from tidemark.operators.sequences import adjacent_pairs, bursts, first_per_key
 from tidemark.plans.ingest import login_rows
 
-FAIL = F.col("event_type") == "fail"
-SUCCESS = F.col("event_type") == "success"
+def is_fail():
+    """Failed login: event type exactly ``fail``."""
+    return F.col("event_type") == "fail"
+
+
+def is_success():
+    """Successful login: event type exactly ``success``."""
+    return F.col("event_type") == "success"
 
 
 def consecutive_failures_of(logins: DataFrame, key: str = "user_id", within: int = 2) -> DataFrame:
     """Second failures directly after a failure of the same key less than ``within`` s before."""
-    return adjacent_pairs(logins, key, FAIL, FAIL, within)
+    return adjacent_pairs(logins, key, is_fail(), is_fail(), within)
 
 
 def consecutive_login_failures(spark: SparkSession, source_dir: str, within: int = 2) -> DataFrame:
@@ -39,7 +45,7 @@ def consecutive_login_failures_by_ip(spark: SparkSession, source_dir: str,
 
 def fail_then_success_logins(spark: SparkSession, source_dir: str, within: int = 2) -> DataFrame:
     """A success directly after a failure of the same user less than ``within`` s before."""
-    found = adjacent_pairs(login_rows(spark, source_dir), "user_id", FAIL, SUCCESS, within,
+    found = adjacent_pairs(login_rows(spark, source_dir), "user_id", is_fail(), is_success(), within,
                            carry=["ip"])
     return found.select("user_id", "event_id", "ip", F.col("prev_ip").alias("fail_ip"),
                         "event_time")
@@ -47,7 +53,7 @@ def fail_then_success_logins(spark: SparkSession, source_dir: str, within: int =
 
 def fail_bursts_of(logins: DataFrame, key: str = "user_id", gap: int = 2) -> DataFrame:
     """First failure of every burst of two or more failures of one key."""
-    return bursts(logins, key, FAIL, gap)
+    return bursts(logins, key, is_fail(), gap)
 
 
 def login_fail_bursts(spark: SparkSession, source_dir: str, gap: int = 2) -> DataFrame:
@@ -68,7 +74,7 @@ def login_fail_bursts_bounded(spark: SparkSession, source_dir: str) -> DataFrame
     This is what the timer job prints when every event of a bounded input is
     buffered before the first timer fires.
     """
-    found = first_per_key(login_rows(spark, source_dir), "user_id", FAIL)
+    found = first_per_key(login_rows(spark, source_dir), "user_id", is_fail())
     return found.select("user_id", "event_id", "ip", "event_type", "event_time")
 
 
@@ -169,4 +175,15 @@ SELECT user_id, CAST(make_timestamp(event_time * 1000000) AS DATE) AS day,
     }
 
 
-REFERENCE_SQL = _sql()
+_REFERENCE = _sql()
+
+# Reference SQL (DuckDB), one statement per job of this module.
+CONSECUTIVE_LOGIN_FAILURES_SQL = _REFERENCE["consecutive_login_failures"]
+CONSECUTIVE_LOGIN_FAILURES_BY_IP_SQL = _REFERENCE["consecutive_login_failures_by_ip"]
+FAIL_THEN_SUCCESS_LOGINS_SQL = _REFERENCE["fail_then_success_logins"]
+LOGIN_FAIL_BURSTS_SQL = _REFERENCE["login_fail_bursts"]
+LOGIN_FAIL_BURSTS_BY_IP_SQL = _REFERENCE["login_fail_bursts_by_ip"]
+LOGIN_FAIL_BURSTS_BOUNDED_SQL = _REFERENCE["login_fail_bursts_bounded"]
+LOGIN_FAIL_BURSTS_TEXT_SQL = _REFERENCE["login_fail_bursts_text"]
+CONSECUTIVE_LOGIN_FAILURES_TEXT_SQL = _REFERENCE["consecutive_login_failures_text"]
+LOGIN_ALERTS_PER_DAY_SQL = _REFERENCE["login_alerts_per_day"]

@@ -18,8 +18,16 @@ from tidemark.plans.ingest import order_rows
 from tidemark.session import run_dir
 from tidemark.sources.sinks import read_routed, write_routed
 
-CREATE = F.col("event_type") == "create"
-PAY = F.col("event_type") == "pay"
+def is_create():
+    """Order creation: event type exactly ``create``."""
+    return F.col("event_type") == "create"
+
+
+def is_pay():
+    """Payment: event type exactly ``pay``."""
+    return F.col("event_type") == "pay"
+
+
 SUCCESS, TIMEOUT = "success", "timeOut"
 
 
@@ -29,7 +37,7 @@ def outcomes_of(orders: DataFrame, within: int = 900) -> DataFrame:
     Columns: ``order_id, event_id, create_time, status, pay_event_id, pay_time``.
     The payment columns are set for successes only.
     """
-    matched = first_follower(orders, "order_id", CREATE, PAY, within)
+    matched = first_follower(orders, "order_id", is_create(), is_pay(), within)
     paid = F.col("next_time").isNotNull() & (F.col("next_time") - F.col("event_time") < within)
     return matched.select(
         "order_id", "event_id", F.col("event_time").alias("create_time"),
@@ -85,7 +93,7 @@ def unmatched_payments(spark: SparkSession, source_dir: str, within: int = 900)
     settled = (outcomes_of(orders, within).where(F.col("status") == SUCCESS)
                .select("order_id", F.col("pay_event_id").alias("event_id")).distinct()
                .withColumn("_settled", F.lit(1)))
-    pays = (orders.where(PAY).groupBy("order_id", "event_id", "event_time")
+    pays = (orders.where(is_pay()).groupBy("order_id", "event_id", "event_time")
             .agg(F.count(F.lit(1)).alias("_copies")))
     joined = pays.join(settled, ["order_id", "event_id"], "left")
     left_over = F.col("_copies") - F.coalesce(F.col("_settled"), F.lit(0))
@@ -102,7 +110,7 @@ def pending_orders_at_end(spark: SparkSession, source_dir: str, within: int = 90
     if last is None:
         return spark.createDataFrame([], "order_id bigint, event_id bigint, create_time bigint, "
                                          "deadline bigint")
-    found = first_follower(orders, "order_id", CREATE, PAY, within)
+    found = first_follower(orders, "order_id", is_create(), is_pay(), within)
     return (found.where(F.col("next_time").isNull() & (F.col("event_time") + within > F.lit(last)))
             .select("order_id", "event_id", F.col("event_time").alias("create_time"),
                     (F.col("event_time") + within).alias("deadline")))
@@ -172,4 +180,15 @@ WHERE pay_time IS NULL AND create_time + 900 > (SELECT max(event_time) FROM orde
     }
 
 
-REFERENCE_SQL = _sql()
+_REFERENCE = _sql()
+
+# Reference SQL (DuckDB), one statement per job of this module.
+ORDER_OUTCOMES_SQL = _REFERENCE["order_outcomes"]
+ORDERS_PAID_SQL = _REFERENCE["orders_paid"]
+ORDERS_TIMED_OUT_SQL = _REFERENCE["orders_timed_out"]
+ORDER_OUTCOMES_ROUTED_SQL = _REFERENCE["order_outcomes_routed"]
+ORDER_PAYMENT_DELAY_SQL = _REFERENCE["order_payment_delay"]
+ORDER_OUTCOME_COUNTS_HOURLY_SQL = _REFERENCE["order_outcome_counts_hourly"]
+UNMATCHED_PAYMENTS_SQL = _REFERENCE["unmatched_payments"]
+PENDING_ORDERS_AT_END_SQL = _REFERENCE["pending_orders_at_end"]
+ORDERS_PAID_TEXT_SQL = _REFERENCE["orders_paid_text"]

@@ -12,33 +12,39 @@ from pyspark.sql import functions as F
 from tidemark.operators.lateness import late_events, replay_window_counts
 from tidemark.plans.ingest import access_events, behavior_events_of
 
-VIEW = F.col("behavior") == "pv"
-HIT = F.col("method") == "GET"
+def is_view():
+    """Item view: behaviour exactly ``pv``."""
+    return F.col("behavior") == "pv"
+
+
+def is_hit():
+    """Page hit: method exactly ``GET``."""
+    return F.col("method") == "GET"
 
 
 def item_counts_late_replay(spark: SparkSession, source_dir: str) -> DataFrame:
     """Item views per hour-long window every 5 minutes, dropping views late for a window."""
     return replay_window_counts(behavior_events_of(spark, source_dir), ["item_id"], "line_no",
-                                size="1 hour", slide="5 minutes", delay=0, where=VIEW)
+                                size="1 hour", slide="5 minutes", delay=0, where=is_view())
 
 
 def url_counts_late_replay(spark: SparkSession, source_dir: str) -> DataFrame:
     """GET hits per 60 s window every 5 s with 1 s of allowed disorder, dropping late hits."""
     return replay_window_counts(access_events(spark, source_dir), ["url"], "line_no",
-                                size="60 seconds", slide="5 seconds", delay="1 second", where=HIT)
+                                size="60 seconds", slide="5 seconds", delay="1 second", where=is_hit())
 
 
 def late_behavior_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Views that missed some of their windows, with how many."""
     found = late_events(behavior_events_of(spark, source_dir), "line_no", size="1 hour",
-                        slide="5 minutes", delay=0, where=VIEW)
+                        slide="5 minutes", delay=0, where=is_view())
     return found.select("line_no", "item_id", "ts", "max_seen", "missed_windows")
 
 
 def late_access_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """GET hits that missed some of their windows beyond 1 s of disorder, with how many."""
     found = late_events(access_events(spark, source_dir), "line_no", size="60 seconds",
-                        slide="5 seconds", delay="1 second", where=HIT)
+                        slide="5 seconds", delay="1 second", where=is_hit())
     return found.select("line_no", "url", "ts", "max_seen", "missed_windows")
 
 
@@ -86,4 +92,10 @@ FROM fanned WHERE end_us + {delay_us} <= m GROUP BY line_no, {key}, ts, m"""
     }
 
 
-REFERENCE_SQL = _sql()
+_REFERENCE = _sql()
+
+# Reference SQL (DuckDB), one statement per job of this module.
+ITEM_COUNTS_LATE_REPLAY_SQL = _REFERENCE["item_counts_late_replay"]
+URL_COUNTS_LATE_REPLAY_SQL = _REFERENCE["url_counts_late_replay"]
+LATE_BEHAVIOR_EVENTS_SQL = _REFERENCE["late_behavior_events"]
+LATE_ACCESS_EVENTS_SQL = _REFERENCE["late_access_events"]
