@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.parsing import field, parse_log_time, split_fields
+from tidemark.functions.parsing import parse_log_time, split_fields
 
 ACCESS_COLUMNS = ["line_no", "ip", "user_id", "ts", "method", "url"]
 
@@ -20,21 +20,37 @@ ACCESS_COLUMNS = ["line_no", "ip", "user_id", "ts", "method", "url"]
 REJECT_REASONS = ["empty", "too_few_fields", "bad_time"]
 
 
+# Shape of an acceptable line: three fields, a time written exactly as
+# dd/MM/yyyy:HH:mm:ss, two more fields, and something other than spaces after
+# the sixth separator (so at least seven fields remain once trailing empty
+# fields are dropped).
+ACCEPT_SHAPE = (r"\A[^ ]* [^ ]* [^ ]* [0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}"
+                r" [^ ]* [^ ]* (?s:.*)[^ ]")
+
+
 def parse_access_log_lines(lines: DataFrame) -> DataFrame:
-    """Parse every line; adds typed columns and ``reason`` (null when accepted)."""
-    parsed = lines.select("line_no", "line", split_fields(F.col("line"), " ").alias("_f"))
-    f = F.col("_f")
-    ts = parse_log_time(field(f, 4))
-    typed = parsed.select(
-        "line_no", "line", F.size(f).alias("_n"),
-        field(f, 1).alias("ip"), field(f, 2).alias("user_id"), ts.alias("_ts"),
-        field(f, 6).alias("method"), field(f, 7).alias("url"))
-    reason = (F.when(F.col("line") == "", F.lit("empty"))
-              .when(F.col("_n") < 7, F.lit("too_few_fields"))
-              .when(F.col("_ts").isNull(), F.lit("bad_time")))
-    return typed.select("line_no", "line", "ip", "user_id",
-                        F.when(reason.isNull(), F.col("_ts")).alias("ts"),
-                        "method", "url", reason.alias("reason"))
+    """Parse every line; adds typed columns and ``reason`` (null when accepted).
+
+    As for behaviour lines, the accept test is one anchored pattern and one
+    strict time parse; the rejection class is only worked out for rejects.
+    """
+    line = F.col("line")
+    head = F.split(line, " ", 8)
+    shaped = F.coalesce(line.rlike(ACCEPT_SHAPE), F.lit(False))
+    ts = F.when(shaped, parse_log_time(F.get(head, 3)))
+    ok = ts.isNotNull()
+    reason = (F.when(ok, F.lit(None).cast("string"))
+              .when(line == "", F.lit("empty"))
+              .when(F.size(split_fields(line, " ")) < 7, F.lit("too_few_fields"))
+              .otherwise(F.lit("bad_time")))
+    return lines.select(
+        "line_no", "line",
+        F.when(ok, F.get(head, 0)).alias("ip"),
+        F.when(ok, F.get(head, 1)).alias("user_id"),
+        ts.alias("ts"),
+        F.when(ok, F.get(head, 5)).alias("method"),
+        F.when(ok, F.get(head, 6)).alias("url"),
+        reason.alias("reason"))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

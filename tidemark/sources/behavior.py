@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.parsing import (epoch_in_range, field, is_integer_text, split_fields,
-                                        to_bigint, to_int)
+from tidemark.functions.parsing import epoch_in_range, field, is_integer_text, split_fields
 
 BEHAVIOR_COLUMNS = ["line_no", "user_id", "item_id", "category_id", "behavior", "ts"]
 
@@ -20,31 +19,44 @@ BEHAVIOR_COLUMNS = ["line_no", "user_id", "item_id", "category_id", "behavior",
 REJECT_REASONS = ["empty", "too_few_fields", "not_integer", "out_of_range"]
 
 
+# Shape of an acceptable line: integer fields 1 to 3, any field 4 and an integer
+# field 5 that ends the line or is followed by more fields. Matching starts at
+# the beginning and stops after field 5, so long trailing fields cost nothing.
+ACCEPT_SHAPE = r"\A[+-]?[0-9]+,[+-]?[0-9]+,[+-]?[0-9]+,[^,]*,[+-]?[0-9]+(?:,|\z)"
+
+
 def parse_behavior_lines(lines: DataFrame) -> DataFrame:
-    """Parse every line; adds typed columns and ``reason`` (null when accepted)."""
-    fields = split_fields(F.col("line"), ",")
-    parsed = lines.select(
-        "line_no", "line", fields.alias("_f"))
-    f1, f2, f3, f4, f5 = (field(F.col("_f"), i) for i in range(1, 6))
-    typed = parsed.select(
-        "line_no", "line", F.size("_f").alias("_n"),
-        to_bigint(f1).alias("user_id"),
-        to_bigint(f2).alias("item_id"),
-        to_int(f3).alias("category_id"),
-        f4.alias("behavior"),
-        to_bigint(f5).alias("_epoch"),
-        (is_integer_text(f1) & is_integer_text(f2) & is_integer_text(f3)
-         & is_integer_text(f5)).alias("_all_int"),
-    )
-    reason = (F.when(F.col("line") == "", F.lit("empty"))
-              .when(F.col("_n") < 5, F.lit("too_few_fields"))
-              .when(~F.col("_all_int"), F.lit("not_integer"))
-              .when(F.col("user_id").isNull() | F.col("item_id").isNull()
-                    | F.col("category_id").isNull() | F.col("_epoch").isNull()
-                    | ~epoch_in_range(F.col("_epoch")), F.lit("out_of_range")))
-    return typed.select(
-        "line_no", "line", "user_id", "item_id", "category_id", "behavior",
-        F.when(reason.isNull(), F.timestamp_seconds("_epoch")).alias("ts"),
+    """Parse every line; adds typed columns and ``reason`` (null when accepted).
+
+    The accept test is one anchored pattern plus casts of the first five
+    fields, which stays cheap even where the optimizer repeats it inside a
+    pushed-down filter. The rejection class is only worked out for rejected
+    lines.
+    """
+    line = F.col("line")
+    head = F.split(line, ",", 6)
+    shaped = F.coalesce(line.rlike(ACCEPT_SHAPE), F.lit(False))
+    user_id = F.when(shaped, F.get(head, 0).try_cast("bigint"))
+    item_id = F.when(shaped, F.get(head, 1).try_cast("bigint"))
+    category_id = F.when(shaped, F.get(head, 2).try_cast("int"))
+    epoch = F.when(shaped, F.get(head, 4).try_cast("bigint"))
+    ok = (shaped & user_id.isNotNull() & item_id.isNotNull() & category_id.isNotNull()
+          & F.coalesce(epoch_in_range(epoch), F.lit(False)))
+    fields = split_fields(line, ",")
+    all_int = (is_integer_text(field(fields, 1)) & is_integer_text(field(fields, 2))
+               & is_integer_text(field(fields, 3)) & is_integer_text(field(fields, 5)))
+    reason = (F.when(ok, F.lit(None).cast("string"))
+              .when(line == "", F.lit("empty"))
+              .when(F.size(fields) < 5, F.lit("too_few_fields"))
+              .when(~all_int, F.lit("not_integer"))
+              .otherwise(F.lit("out_of_range")))
+    return lines.select(
+        "line_no", "line",
+        F.when(ok, user_id).alias("user_id"),
+        F.when(ok, item_id).alias("item_id"),
+        F.when(ok, category_id).alias("category_id"),
+        F.when(ok, F.get(head, 3)).alias("behavior"),
+        F.when(ok, F.timestamp_seconds(epoch)).alias("ts"),
         reason.alias("reason"))
 
 
