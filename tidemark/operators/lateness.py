@@ -22,15 +22,20 @@ from tidemark.functions.timecols import micros
 
 
 def with_max_seen(events: DataFrame, seq_col: str, ts_col: str = "ts",
-                  ranges: int | None = None, out_col: str = "max_seen") -> DataFrame:
+                  ranges: int | None = None, out_col: str = "max_seen",
+                  carried=None) -> DataFrame:
     """Add ``max_seen``: the largest ``ts_col`` among rows with a smaller ``seq_col``.
 
-    Null for the first row. Works for timestamps and numbers alike.
+    Null for the first row. ``carried`` is the largest value seen before these
+    rows (for a stream, in earlier micro-batches). Works for timestamps and
+    numbers alike.
     """
     spark = events.sparkSession
     lo, hi = events.agg(F.min(seq_col), F.max(seq_col)).first()
+    dtype = events.schema[ts_col].dataType
+    before = F.lit(carried).cast(dtype)
     if lo is None:
-        return events.withColumn(out_col, F.lit(None).cast(events.schema[ts_col].dataType))
+        return events.withColumn(out_col, before)
     n = ranges or max(1, spark.sparkContext.defaultParallelism * 4)
     width = max(1, -(-(hi - lo + 1) // n))
     rng = F.floor((F.col(seq_col) - F.lit(lo)) / F.lit(width))
@@ -44,8 +49,8 @@ def with_max_seen(events: DataFrame, seq_col: str, ts_col: str = "ts",
     local = F.max(ts_col).over(Window.partitionBy("_r").orderBy(seq_col)
                                .rangeBetween(Window.unboundedPreceding, -1))
     joined = tagged.withColumn("_local", local).join(F.broadcast(prefix), "_r", "left")
-    return joined.withColumn(out_col, F.greatest("_local", "_before")).drop("_r", "_local",
-                                                                           "_before")
+    return joined.withColumn(out_col, F.greatest("_local", "_before", before)).drop(
+        "_r", "_local", "_before")
 
 
 def _window_bounds(ts: Column, size_us: int, slide_us: int):
@@ -56,7 +61,7 @@ def _window_bounds(ts: Column, size_us: int, slide_us: int):
 def replay_window_counts(events: DataFrame, keys: list[str], seq_col: str, ts: str = "ts",
                          size: str = "1 hour", slide: str = "5 minutes", delay: str | int = 0,
                          where: Column | None = None, ranges: int | None = None,
-                         count_name: str = "cnt") -> DataFrame:
+                         count_name: str = "cnt", carried=None) -> DataFrame:
     """Window counts as an arrival-order stream with a watermark would emit them.
 
     A selected event counts in each of its windows whose end plus ``delay`` is
@@ -67,7 +72,8 @@ def replay_window_counts(events: DataFrame, keys: list[str], seq_col: str, ts: s
     size_us, slide_us, delay_us = micros(size), micros(slide), micros(delay)
     if size_us % slide_us:
         raise ValueError("size must be a multiple of slide")
-    seen = with_max_seen(events.where(F.col(ts).isNotNull()), seq_col, ts, ranges)
+    seen = with_max_seen(events.where(F.col(ts).isNotNull()), seq_col, ts, ranges,
+                         carried=carried)
     if where is not None:
         seen = seen.where(where)
     pane, k = _window_bounds(F.col(ts), size_us, slide_us)

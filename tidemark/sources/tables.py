@@ -76,10 +76,25 @@ def read_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     return spark.read.schema(LINES_SCHEMA).parquet(path)
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether a path on the cluster's file system is a folder."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def read_stream_table(spark: SparkSession, source_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one input table of a source folder as a file stream."""
+    """Read one input table of a source folder as a file stream.
+
+    A table stored as a folder of files is streamed from that folder; a
+    table stored as one file is picked out of the source folder by name.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(source_dir, name))
+    path = table_path(source_dir, name)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir.rstrip("/"))
