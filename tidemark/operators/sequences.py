@@ -73,6 +73,29 @@ def adjacent_pairs(events: DataFrame, keys: str | Sequence[str], first: Column,
                           *[F.col(f"_prev.{c}").alias(f"prev_{c}") for c in carry])
 
 
+def with_drain(rows: DataFrame, keys: str | Sequence[str], gap: int,
+               time_col: str = "event_time", bucket: int = 3600,
+               out_col: str = "_drain") -> DataFrame:
+    """Add ``drain(t) = min{t' : t - gap <= t' <= t} + gap`` over the key's rows.
+
+    Rows are split into time buckets of their key, and rows within ``gap`` of
+    the next bucket's start are copied into it as a halo, so a busy
+    key is spread over many tasks.
+    """
+    keys = _list(keys)
+    width = max(bucket, gap)
+    b = F.floor(F.col(time_col) / F.lit(width))
+    near_next = F.col(time_col) >= (b + 1) * F.lit(width) - F.lit(gap)
+    # Each row in its own bucket, plus a halo copy in the next bucket when it
+    # lies within `gap` of that bucket's start.
+    spread = rows.withColumn("_home", b).withColumn(
+        "_b", F.explode(F.when(near_next, F.array(b, b + 1)).otherwise(F.array(b))))
+    w = (Window.partitionBy(*keys, "_b").orderBy(F.col(time_col))
+         .rangeBetween(-gap, 0))
+    return (spread.withColumn(out_col, F.min(time_col).over(w) + F.lit(gap))
+            .where(F.col("_b") == F.col("_home")).drop("_b", "_home"))
+
+
 def bursts(events: DataFrame, keys: str | Sequence[str], where: Column, gap: int,
            min_count: int = 2, time_col: str = "event_time", seq_col: str = "event_id",
            bucket: int = 3600) -> DataFrame:
@@ -85,20 +108,10 @@ def bursts(events: DataFrame, keys: str | Sequence[str], where: Column, gap: int
     ``where`` is false or null are ignored and reset nothing.
     """
     keys = _list(keys)
-    width = max(bucket, gap)
     rows = events.where(F.col(time_col).isNotNull() & F.coalesce(where, F.lit(False)))
     for k in keys:
         rows = rows.where(F.col(k).isNotNull())
-    b = F.floor(F.col(time_col) / F.lit(width))
-    near_next = F.col(time_col) >= (b + 1) * F.lit(width) - F.lit(gap)
-    # Each row in its own bucket, plus a halo copy in the next bucket when it
-    # lies within `gap` of that bucket's start.
-    spread = rows.withColumn("_home", b).withColumn(
-        "_b", F.explode(F.when(near_next, F.array(b, b + 1)).otherwise(F.array(b))))
-    w = (Window.partitionBy(*keys, "_b").orderBy(F.col(time_col))
-         .rangeBetween(-gap, 0))
-    drained = spread.withColumn("_drain", F.min(time_col).over(w) + F.lit(gap)) \
-        .where(F.col("_b") == F.col("_home"))
+    drained = with_drain(rows, keys, gap, time_col, bucket)
     row = F.struct(*[F.col(c) for c in events.columns])
     grouped = drained.groupBy(*keys, "_drain").agg(
         F.count(F.lit(1)).alias("_n"),

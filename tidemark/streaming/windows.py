@@ -188,3 +188,29 @@ def hot_urls_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return _run(spark, source_dir, "access_log_lines", "hot_urls_stream",
                 lambda d: url_hit_job(d, 5))
 
+
+
+def _sql():
+    from tidemark.plans import replay
+
+    def ranked(counts: str, n: int, key: str) -> str:
+        return f"""SELECT window_end, rank, {key}, cnt FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, {key}) AS INTEGER)
+         AS rank
+  FROM ({counts}) c) r WHERE rank <= {n}"""
+
+    return {
+        "item_view_counts_stream": replay.ITEM_COUNTS_LATE_REPLAY_SQL,
+        "url_view_counts_stream": replay.URL_COUNTS_LATE_REPLAY_SQL,
+        "hot_items_stream": ranked(replay.ITEM_COUNTS_LATE_REPLAY_SQL, 3, "item_id"),
+        "hot_urls_stream": ranked(replay.URL_COUNTS_LATE_REPLAY_SQL, 5, "url"),
+    }
+
+
+_REFERENCE = _sql()
+
+# Reference SQL (DuckDB): the arrival-order replay counts, and their top N per window.
+ITEM_VIEW_COUNTS_STREAM_SQL = _REFERENCE["item_view_counts_stream"]
+URL_VIEW_COUNTS_STREAM_SQL = _REFERENCE["url_view_counts_stream"]
+HOT_ITEMS_STREAM_SQL = _REFERENCE["hot_items_stream"]
+HOT_URLS_STREAM_SQL = _REFERENCE["hot_urls_stream"]
