@@ -64,3 +64,8 @@ def window_end_list(ts_us: Column, size_us: int, slide_us: int) -> Column:
     first = (F.floor(ts_us / F.lit(slide_us)) + 1) * F.lit(slide_us)
     last = F.floor((ts_us + F.lit(size_us)) / F.lit(slide_us)) * F.lit(slide_us)
     return F.sequence(first.cast("bigint"), last.cast("bigint"), F.lit(slide_us).cast("bigint"))
+
+
+def window_day(end: Column) -> Column:
+    """The UTC day of a window by its last instant: a window ending at midnight is the day before."""
+    return F.to_date(end - F.expr("INTERVAL 1 MICROSECOND"))

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tidemark.functions.timecols import window_day
 from tidemark.operators.windows import window_counts
 from tidemark.plans.orders import OUTCOME_COLUMNS, outcomes_of
 from tidemark.plans.replay import is_hit, is_view
@@ -114,11 +115,6 @@ def _new_rows(spark: SparkSession, source_path: str, kind: str, seq_col: str):
     return read
 
 
-def _day_of(end_col: str = "window_end"):
-    """The UTC day of a window, by its last instant: a window ending at midnight is the day before."""
-    return F.to_date(F.col(end_col) - F.expr("INTERVAL 1 MICROSECOND"))
-
-
 def merge_window_counts(spark: SparkSession, source_path: str, results_root: str, kind: str,
                         key: str, where, size: str, slide: str) -> UpsertedTable:
     """One run of a window-count table: add the new rows' counts to their windows."""
@@ -131,7 +127,7 @@ def merge_window_counts(spark: SparkSession, source_path: str, results_root: str
 
     def changed(spark_, new_rows, run):
         delta = window_counts(parse(new_rows), key, size=size, slide=slide, where=where()) \
-            .withColumn("day", _day_of())
+            .withColumn("day", window_day(F.col("window_end")))
         days = [r[0] for r in delta.select("day").distinct().collect()]
         key_type = delta.schema[key].dataType
         schema = StructType([StructField("window_end", delta.schema["window_end"].dataType),
