@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import ITEM_LABEL, URL_LABEL, leaderboard_reports
+from tidemark.operators.heavy_hitters import approx_top_n
 from tidemark.operators.ranking import full_rank, top_n
 from tidemark.operators.windows import tumbling_counts, window_counts, window_distinct_counts
 from tidemark.plans.ingest import access_events, behavior_events_of, login_rows
@@ -115,6 +116,26 @@ def hot_urls_report(spark: SparkSession, source_dir: str, n: int = 5) -> DataFra
     return leaderboard_reports(hot_urls(spark, source_dir, n=n), "url", URL_LABEL)
 
 
+def approx_hot_items(spark: SparkSession, source_dir: str, n: int = 3,
+                     error: float = 0.001) -> DataFrame:
+    """Approximate top ``n`` viewed items per hour-long window, every five minutes.
+
+    Counts never fall short and exceed the truth by at most ``error`` times
+    the window's views; each window works on a bounded number of counters.
+    """
+    events = behavior_events_of(spark, source_dir)
+    return approx_top_n(events, "item_id", n, size=ITEM_WINDOW[0], slide=ITEM_WINDOW[1],
+                        where=F.col("behavior") == "pv", error=error)
+
+
+def approx_hot_urls(spark: SparkSession, source_dir: str, n: int = 5,
+                    error: float = 0.001) -> DataFrame:
+    """Approximate top ``n`` GET URLs per 60-second window, every five seconds."""
+    events = access_events(spark, source_dir)
+    return approx_top_n(events, "url", n, size=URL_WINDOW[0], slide=URL_WINDOW[1],
+                        where=F.col("method") == "GET", error=error)
+
+
 def hot_ips(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
     """The ``n`` addresses with most requests of any method per window."""
     events = access_events(spark, source_dir)
