@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import login_event_text, match_tuple_text
 from tidemark.functions.timecols import utc_date
+from tidemark.operators.live_timers import live_bursts
 from tidemark.operators.sequences import adjacent_pairs, bursts, first_per_key
 from tidemark.plans.ingest import login_rows
 
@@ -78,6 +79,17 @@ def login_fail_bursts_bounded(spark: SparkSession, source_dir: str) -> DataFrame
     return found.select("user_id", "event_id", "ip", "event_type", "event_time")
 
 
+def login_fail_bursts_live(spark: SparkSession, source_dir: str, gap: int = 2) -> DataFrame:
+    """Burst alerts per user with the timing of a live feed.
+
+    Rows arrive in ``event_id`` order and every usable row, failed or not and
+    of any user, moves the watermark after it is buffered; a failure's timer
+    ``gap`` seconds on fires once a row later than that has arrived.
+    """
+    found = live_bursts(login_rows(spark, source_dir), "user_id", is_fail(), gap)
+    return found.select("event_id", "user_id", "ip", "event_type", "event_time")
+
+
 def login_fail_bursts_text(spark: SparkSession, source_dir: str, gap: int = 2) -> DataFrame:
     """Burst alerts as record texts: ``event_id, alert``."""
     found = login_fail_bursts(spark, source_dir, gap)
