@@ -40,8 +40,12 @@ def counters_for(error: float) -> int:
 
 
 def pane_summaries(events: DataFrame, key: str, ts: str, slide_us: int,
-                   capacity: int, where: Column | None = None) -> tuple[DataFrame, DataFrame]:
-    """Per pane: the kept counters ``(_pane, key, _f)`` and the threshold ``(_pane, _t)``."""
+                   capacity: int, where: Column | None = None) -> DataFrame:
+    """Per pane: kept counters ``(_pane, key, _f)`` and one threshold row with a null key.
+
+    The threshold row carries ``t`` in ``_f``; keys are never null otherwise,
+    since rows with a null key are left out.
+    """
     rows = events.where(F.col(ts).isNotNull() & F.col(key).isNotNull())
     if where is not None:
         rows = rows.where(where)
@@ -54,10 +58,13 @@ def pane_summaries(events: DataFrame, key: str, ts: str, slide_us: int,
     with_t = head.withColumn(
         "_t", F.when(F.max("_r").over(whole_pane) == cut, F.min("_c").over(whole_pane))
         .otherwise(F.lit(0)))
-    kept = with_t.where(F.col("_c") > F.col("_t")).select(
-        "_pane", key, (F.col("_c") - F.col("_t")).alias("_f"))
-    thresholds = with_t.groupBy("_pane").agg(F.max("_t").alias("_t"))
-    return kept, thresholds
+    key_type = counts.schema[key].dataType
+    counter = F.struct(F.col(key).alias("k"), (F.col("_c") - F.col("_t")).alias("f"))
+    threshold = F.struct(F.lit(None).cast(key_type).alias("k"), F.col("_t").alias("f"))
+    both = F.when(F.col("_r") == 1, F.array(counter, threshold)).otherwise(F.array(counter))
+    return (with_t.select("_pane", F.explode(both).alias("_e"))
+            .select("_pane", F.col("_e.k").alias(key), F.col("_e.f").alias("_f"))
+            .where(F.col(key).isNull() | (F.col("_f") > 0)))
 
 
 def approx_top_n(events: DataFrame, key: str, n: int, ts: str = "ts",
@@ -75,19 +82,17 @@ def approx_top_n(events: DataFrame, key: str, n: int, ts: str = "ts",
     if size_us % slide_us:
         raise ValueError("size must be a multiple of slide")
     capacity = capacity or counters_for(error)
-    kept, thresholds = pane_summaries(events, key, ts, slide_us, capacity, where)
+    summaries = pane_summaries(events, key, ts, slide_us, capacity, where)
     steps = size_us // slide_us
-
-    def ends(df: DataFrame, *cols: str) -> DataFrame:
-        return df.select(*cols, F.explode(F.sequence(
-            (F.col("_pane") + 1) * F.lit(slide_us),
-            (F.col("_pane") + F.lit(steps)) * F.lit(slide_us),
-            F.lit(slide_us))).alias("_end"))
-
-    merged = ends(kept, key, "_f").groupBy("_end", key).agg(F.sum("_f").alias("_f"))
-    # One row per window: the number of windows follows the time span, not the data.
-    slack = ends(thresholds, "_t").groupBy("_end").agg(F.sum("_t").alias("_slack"))
-    estimated = merged.join(slack, "_end").select(
-        from_micros(F.col("_end")).alias("window_end"), key,
-        (F.col("_f") + F.col("_slack")).cast("bigint").alias("cnt"))
+    ends = F.explode(F.sequence((F.col("_pane") + 1) * F.lit(slide_us),
+                                (F.col("_pane") + F.lit(steps)) * F.lit(slide_us),
+                                F.lit(slide_us)))
+    merged = (summaries.select(key, "_f", ends.alias("_end"))
+              .groupBy("_end", key).agg(F.sum("_f").alias("_f"))
+              .withColumn("window_end", from_micros(F.col("_end"))))
+    # A window holds at most `capacity` counters per pane plus one threshold
+    # row per pane, so summing its thresholds over a window partition is cheap.
+    slack = F.sum(F.when(F.col(key).isNull(), F.col("_f"))).over(Window.partitionBy("window_end"))
+    estimated = merged.withColumn("_slack", slack).where(F.col(key).isNotNull()).select(
+        "window_end", key, (F.col("_f") + F.col("_slack")).cast("bigint").alias("cnt"))
     return top_n(estimated, "window_end", key, n)
