@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.parsing import parse_log_time, split_fields
+from tidemark.operators.rows import keep_rows
 
 ACCESS_COLUMNS = ["line_no", "ip", "user_id", "ts", "method", "url"]
 
@@ -55,12 +56,12 @@ def parse_access_log_lines(lines: DataFrame) -> DataFrame:
 
 def accepted(parsed: DataFrame) -> DataFrame:
     """Typed request events of the accepted lines."""
-    return parsed.where(F.col("reason").isNull()).select(*ACCESS_COLUMNS)
+    return keep_rows(parsed, F.col("reason").isNull(), ACCESS_COLUMNS)
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
     """Quarantine rows: ``line_no, line, reason`` of the rejected lines."""
-    return parsed.where(F.col("reason").isNotNull()).select("line_no", "line", "reason")
+    return keep_rows(parsed, F.col("reason").isNotNull(), ["line_no", "line", "reason"])
 
 
 def access_log_events(lines: DataFrame, on_error: str = "drop") -> DataFrame:

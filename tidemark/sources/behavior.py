@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.parsing import epoch_in_range, field, is_integer_text, split_fields
+from tidemark.operators.rows import keep_rows
 
 BEHAVIOR_COLUMNS = ["line_no", "user_id", "item_id", "category_id", "behavior", "ts"]
 
@@ -62,12 +63,12 @@ def parse_behavior_lines(lines: DataFrame) -> DataFrame:
 
 def accepted(parsed: DataFrame) -> DataFrame:
     """Typed behaviour events of the accepted lines."""
-    return parsed.where(F.col("reason").isNull()).select(*BEHAVIOR_COLUMNS)
+    return keep_rows(parsed, F.col("reason").isNull(), BEHAVIOR_COLUMNS)
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
     """Quarantine rows: ``line_no, line, reason`` of the rejected lines."""
-    return parsed.where(F.col("reason").isNotNull()).select("line_no", "line", "reason")
+    return keep_rows(parsed, F.col("reason").isNotNull(), ["line_no", "line", "reason"])
 
 
 def behavior_events(lines: DataFrame, on_error: str = "drop") -> DataFrame:
