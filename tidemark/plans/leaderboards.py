@@ -88,6 +88,17 @@ def item_view_counts_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
     return tumbling_counts(events, "item_id", size="1 hour", where=F.col("behavior") == "pv")
 
 
+def unique_visitors_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Views and distinct viewing users per fixed UTC hour: ``window_end, views, visitors``.
+
+    Views are first reduced to one row per hour and user, so an hour holding
+    a large share of the feed is still spread over many tasks by user.
+    """
+    events = behavior_events_of(spark, source_dir).where(F.col("behavior") == "pv")
+    return window_distinct_counts(events, [], "user_id", size="1 hour", slide="1 hour",
+                                  count_name="views", distinct_name="visitors")
+
+
 def url_view_counts(spark: SparkSession, source_dir: str, size="60 seconds", slide="5 seconds",
                     method: str = "GET") -> DataFrame:
     """Hits per URL and sliding window: ``window_end, url, cnt``."""
@@ -216,6 +227,10 @@ SELECT make_timestamp(end_us) AS window_end, behavior, count(*) AS events,
         "item_view_counts_hourly": f"""WITH {BEHAVIOR_PARSED_SQL}
 SELECT make_timestamp((CAST(floor(epoch_us(ts) / {hour}) AS BIGINT) + 1) * {hour}) AS window_end,
        item_id, count(*) AS cnt
+FROM behavior_events WHERE behavior = 'pv' GROUP BY ALL""",
+        "unique_visitors_hourly": f"""WITH {BEHAVIOR_PARSED_SQL}
+SELECT make_timestamp((CAST(floor(epoch_us(ts) / {hour}) AS BIGINT) + 1) * {hour}) AS window_end,
+       count(*) AS views, count(DISTINCT user_id) AS visitors
 FROM behavior_events WHERE behavior = 'pv' GROUP BY ALL""",
         "url_view_counts": hits,
         "hot_urls": hot_urls_sql,
@@ -246,6 +261,7 @@ HOT_ITEMS_PER_CATEGORY_SQL = _REFERENCE["hot_items_per_category"]
 HEAVY_VIEWERS_SQL = _REFERENCE["heavy_viewers"]
 BEHAVIOR_COUNTS_PER_WINDOW_SQL = _REFERENCE["behavior_counts_per_window"]
 ITEM_VIEW_COUNTS_HOURLY_SQL = _REFERENCE["item_view_counts_hourly"]
+UNIQUE_VISITORS_HOURLY_SQL = _REFERENCE["unique_visitors_hourly"]
 URL_VIEW_COUNTS_SQL = _REFERENCE["url_view_counts"]
 HOT_URLS_SQL = _REFERENCE["hot_urls"]
 HOT_URLS_WIDE_SQL = _REFERENCE["hot_urls_wide"]
