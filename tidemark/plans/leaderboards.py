@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import ITEM_LABEL, URL_LABEL, leaderboard_reports
+from tidemark.functions.timecols import from_micros, micros
 from tidemark.operators.heavy_hitters import approx_top_n
 from tidemark.operators.ranking import full_rank, top_n
 from tidemark.operators.windows import tumbling_counts, window_counts, window_distinct_counts
@@ -99,6 +100,29 @@ def unique_visitors_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
                                   count_name="views", distinct_name="visitors")
 
 
+def item_conversion_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Views, carts and buys per item and fixed UTC hour, with buys per view.
+
+    Columns ``window_end, item_id, views, carts, buys, buys_per_view``; the
+    ratio is null for an hour in which the item was carted or bought but not
+    viewed. Items with none of the three in an hour give no row. All three
+    counts come from one partial-then-final aggregate, so a hot item costs one
+    row per task before the shuffle.
+    """
+    events = behavior_events_of(spark, source_dir)
+    kind = F.col("behavior")
+    hour_us = micros("1 hour")
+    end = (F.floor(F.unix_micros(F.col("ts")) / F.lit(hour_us)) + 1) * F.lit(hour_us)
+    counted = (events.where(kind.isin("pv", "cart", "buy"))
+               .groupBy(end.alias("_end"), "item_id")
+               .agg(F.count_if(kind == "pv").alias("views"),
+                    F.count_if(kind == "cart").alias("carts"),
+                    F.count_if(kind == "buy").alias("buys")))
+    return counted.select(
+        from_micros(F.col("_end")).alias("window_end"), "item_id", "views", "carts", "buys",
+        F.when(F.col("views") > 0, F.col("buys") / F.col("views")).alias("buys_per_view"))
+
+
 def url_view_counts(spark: SparkSession, source_dir: str, size="60 seconds", slide="5 seconds",
                     method: str = "GET") -> DataFrame:
     """Hits per URL and sliding window: ``window_end, url, cnt``."""
@@ -232,6 +256,13 @@ FROM behavior_events WHERE behavior = 'pv' GROUP BY ALL""",
 SELECT make_timestamp((CAST(floor(epoch_us(ts) / {hour}) AS BIGINT) + 1) * {hour}) AS window_end,
        count(*) AS views, count(DISTINCT user_id) AS visitors
 FROM behavior_events WHERE behavior = 'pv' GROUP BY ALL""",
+        "item_conversion_hourly": f"""WITH {BEHAVIOR_PARSED_SQL}
+SELECT make_timestamp((CAST(floor(epoch_us(ts) / {hour}) AS BIGINT) + 1) * {hour}) AS window_end,
+       item_id, count(*) FILTER (WHERE behavior = 'pv') AS views,
+       count(*) FILTER (WHERE behavior = 'cart') AS carts,
+       count(*) FILTER (WHERE behavior = 'buy') AS buys,
+       CASE WHEN views > 0 THEN buys / views END AS buys_per_view
+FROM behavior_events WHERE behavior IN ('pv', 'cart', 'buy') GROUP BY 1, 2""",
         "url_view_counts": hits,
         "hot_urls": hot_urls_sql,
         "hot_urls_wide": ranked_sql(wide, ["window_end"], ["url"], 5),
@@ -262,6 +293,7 @@ HEAVY_VIEWERS_SQL = _REFERENCE["heavy_viewers"]
 BEHAVIOR_COUNTS_PER_WINDOW_SQL = _REFERENCE["behavior_counts_per_window"]
 ITEM_VIEW_COUNTS_HOURLY_SQL = _REFERENCE["item_view_counts_hourly"]
 UNIQUE_VISITORS_HOURLY_SQL = _REFERENCE["unique_visitors_hourly"]
+ITEM_CONVERSION_HOURLY_SQL = _REFERENCE["item_conversion_hourly"]
 URL_VIEW_COUNTS_SQL = _REFERENCE["url_view_counts"]
 HOT_URLS_SQL = _REFERENCE["hot_urls"]
 HOT_URLS_WIDE_SQL = _REFERENCE["hot_urls_wide"]
