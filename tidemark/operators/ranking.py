@@ -36,22 +36,25 @@ def full_rank(counts: DataFrame, group: str | Sequence[str], key: str | Sequence
               count_col: str = "cnt", rank_name: str = "rank") -> DataFrame:
     """Rank every row of each group by count descending, then key ascending.
 
-    A group can hold very many keys, so the ranking is split in two. A small
-    histogram of how many keys share each count gives every row the number of
-    keys ranked above its count; the keys of one count are then numbered by
-    key. The second step is partitioned by (group, count), so one window's
-    keys are spread over many tasks.
+    A group can hold very many keys, and most of them may share one count, so
+    no single task numbers a whole group. The rows are range-partitioned in
+    rank order, which splits a large group over several partitions, and each
+    partition's piece of a group is numbered on its own. A small table with
+    the size of every (partition, group) piece then gives each piece the
+    number of rows of its group in earlier partitions. Its size grows with
+    the number of groups and partitions, not with the rows. The partitioned
+    rows are checkpointed so that both uses see the same split.
     """
     group, key = _list(group), _list(key)
-    hist = counts.groupBy(*group, count_col).agg(F.count(F.lit(1)).alias("_n"))
-    above = hist.withColumn(
-        "_above",
-        F.coalesce(F.sum("_n").over(
-            Window.partitionBy(*group).orderBy(F.col(count_col).desc())
-            .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    within = counts.withColumn(
-        "_within", F.row_number().over(
-            Window.partitionBy(*group, count_col).orderBy(*[F.col(k).asc() for k in key])))
-    joined = within.join(above.select(*group, count_col, "_above"), [*group, count_col])
-    return joined.select(*group, (F.col("_above") + F.col("_within")).cast("int").alias(rank_name),
+    order = [F.col(count_col).desc()] + [F.col(k).asc() for k in key]
+    ranged = counts.repartitionByRange(*[F.col(g).asc() for g in group], *order)
+    pieces = ranged.withColumn("_part", F.spark_partition_id()).checkpoint()
+    sizes = pieces.groupBy("_part", *group).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.withColumn("_before", F.coalesce(F.sum("_n").over(
+        Window.partitionBy(*group).orderBy("_part")
+        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    numbered = pieces.withColumn(
+        "_within", F.row_number().over(Window.partitionBy("_part", *group).orderBy(*order)))
+    joined = numbered.join(offsets.select("_part", *group, "_before"), ["_part", *group])
+    return joined.select(*group, (F.col("_before") + F.col("_within")).cast("int").alias(rank_name),
                          *key, count_col)
