@@ -224,3 +224,11 @@ def classes(docs: DataFrame, size: int = 5, at_least: Fraction = Fraction(4, 5))
 def linked_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Classes of documents whose sets of three-word shingles have a similarity of 0.9 or more."""
     return classes(tables.read(spark, source_dir, "documents"), 3, Fraction(9, 10))
+
+
+def one_of_each(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each class of near copies: five-word shingles, similarity 0.8 or more."""
+    kept = tables.numbered(docs, "ngram-rows")
+    found = classes(kept.select(F.col("row").alias("doc_id"), "doc.text"))
+    extra = found.where("doc_id != component_id").select(F.col("doc_id").alias("row"))
+    return kept.join(extra, "row", "left_anti").select("doc.*")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.session import run_dir
 from tidemark.sources.tables import table_path
@@ -31,3 +32,12 @@ def free_name(frame: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+def numbered(docs: DataFrame, job: str) -> DataFrame:
+    """(row, doc): the documents with a number of their own, written so that it stays theirs.
+
+    Ids can be null or repeat; steps that judge rows and join the verdicts back
+    go by this number. The columns are within ``doc`` and so clash with nothing.
+    """
+    return written(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), job)
