@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import assert_matches_sql, rows_of_duckdb, rows_of_spark
+from tests.conftest import assert_matches_sql, rows_of_duckdb, rows_of_spark, write_source
 from tidemark.functions.timecols import window_day
 from tidemark.plans import backfill
 from tidemark.plans.ingest import behavior_events_of
@@ -44,3 +44,17 @@ def test_backfill_replaces_only_given_days(spark, data_root, tmp_path):
     whole = spark.read.parquet(table)
     _, everything = rows_of_duckdb(source, backfill.HOT_ITEMS_BACKFILL_SQL)
     assert rows_of_spark(whole, columns) == everything
+
+
+def test_day_without_rows_ends_empty_in_any_time_zone(spark, tmp_path):
+    seen = "1,10,5,{},1772488800"  # 2 March 2026, 22:00 UTC
+    before = write_source(tmp_path / "before", behavior_lines=[seen.format("pv")])
+    after = write_source(tmp_path / "after", behavior_lines=[seen.format("buy")])
+    day, table = dt.date(2026, 3, 2), str(tmp_path / "table")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Shanghai")
+    try:
+        assert {r.day for r in backfill.backfill_hot_items(spark, before, table, day, day).collect()} == {day}
+        assert backfill.backfill_hot_items(spark, after, table, day, day).count() == 0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

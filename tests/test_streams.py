@@ -101,11 +101,8 @@ def test_stream_cut_into_increments_and_restarted(spark, data_root, tmp_path, na
         os.rename(path, held / os.path.basename(path))
     state, checkpoint = str(tmp_path / "state"), str(tmp_path / "checkpoint")
     job = make(state)
-    # First run: half the feed, then the query stops.
-    query = (windows.start(spark, str(feed), table, job, checkpoint, True, 1)
-             if isinstance(job, windows.WindowStream)
-             else job.start(spark, str(feed), checkpoint, True, 1))
-    query.awaitTermination()
+    # First run: half the feed to its present end, where windows and orders are still open.
+    run_feed(spark, job, str(feed), state, checkpoint)
     for i, name_ in enumerate(sorted(os.listdir(held))):
         target = feed / f"{table}.parquet" / name_
         os.rename(held / name_, target)

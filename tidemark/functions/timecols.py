@@ -27,19 +27,6 @@ def micros(duration: str | int | float) -> int:
     return int(round(float(match.group(1)) * _UNITS[match.group(2).lower()]))
 
 
-def seconds(duration: str | int | float) -> int:
-    """A duration in whole seconds; fractions are not allowed."""
-    us = micros(duration)
-    if us % 1_000_000:
-        raise ValueError(f"duration must be whole seconds: {duration!r}")
-    return us // 1_000_000
-
-
-def ts_micros(ts: Column) -> Column:
-    """Microseconds since the epoch of a timestamp column."""
-    return F.unix_micros(ts)
-
-
 def from_micros(us: Column) -> Column:
     """Timestamp from microseconds since the epoch."""
     return F.timestamp_micros(us)
@@ -68,4 +55,4 @@ def window_end_list(ts_us: Column, size_us: int, slide_us: int) -> Column:
 
 def window_day(end: Column) -> Column:
     """The UTC day of a window by its last instant: a window ending at midnight is the day before."""
-    return F.to_date(end - F.expr("INTERVAL 1 MICROSECOND"))
+    return utc_date(end - F.expr("INTERVAL 1 MICROSECOND"))

@@ -6,10 +6,8 @@ windows of days ``first..last`` end in ``(first 00:00, last + 1 00:00]`` and
 are reached by views at ``[first 00:00 - size, last + 1 00:00)``; only those
 views are counted. The new rows replace the partitions of the given days with
 dynamic partition overwrite, so other days keep their files, and a repeated
-run writes the same rows again.
-
-A day in the range that has no windows now had none before either, as long
-as the input only grows, so no stale partition is left behind.
+run writes the same rows again. A given day that has no rows any more, say
+after a correction of the input, is overwritten with none.
 """
 
 from __future__ import annotations
@@ -19,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.timecols import micros, window_day
+from tidemark.functions.timecols import micros, utc_date, window_day
 from tidemark.operators.ranking import top_n
 from tidemark.operators.windows import window_counts
 from tidemark.plans.ingest import behavior_events_of
@@ -33,9 +31,8 @@ COLUMNS = ["day", "window_end", "rank", "item_id", "cnt"]
 def hot_items_for_days(events: DataFrame, first: dt.date, last: dt.date, size: str = "1 hour",
                        slide: str = "5 minutes", n: int = 3) -> DataFrame:
     """Top ``n`` viewed items of every window that falls on days ``first..last``."""
-    # A date cast to a timestamp is its midnight in the session's time zone (UTC).
-    start = F.lit(first).cast("timestamp")
-    stop = F.lit(last + dt.timedelta(days=1)).cast("timestamp")
+    start, stop = (F.timestamp_seconds(F.lit((day - dt.date(1970, 1, 1)).days * 86400))
+                   for day in (first, last + dt.timedelta(days=1)))
     reach = F.unix_micros(F.col("ts")) >= F.unix_micros(start) - F.lit(micros(size))
     views = events.where(reach & (F.col("ts") < stop))
     counts = window_counts(views, "item_id", size=size, slide=slide, where=is_view())
@@ -51,21 +48,25 @@ def backfill_hot_items(spark: SparkSession, source_dir: str, results_path: str,
      .partitionBy("day").parquet(results_path))
     if not is_directory(spark, results_path):
         return spark.createDataFrame([], rows.schema)
-    table = spark.read.parquet(results_path)
+    filled = {row.day for row in rows.select("day").distinct().collect()}
+    for day in (first + dt.timedelta(days=i) for i in range((last - first).days + 1)):
+        partition = f"{results_path.rstrip('/')}/day={day.isoformat()}"
+        if day not in filled and is_directory(spark, partition):
+            rows.drop("day").limit(0).write.mode("overwrite").parquet(partition)
+    table = spark.read.schema(rows.schema).parquet(results_path)
     return table.where(F.col("day").between(F.lit(first), F.lit(last))).select(*COLUMNS)
 
 
 def hot_items_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Backfill every day the behaviour feed's windows fall on, twice; return those days."""
+    """Backfill every day the behaviour feed's windows fall on; return those days."""
     events = behavior_events_of(spark, source_dir)
     # The last window of a view ends up to an hour after it.
-    first, last = events.agg(F.min(F.to_date("ts")),
-                             F.max(F.to_date(F.col("ts") + F.expr("INTERVAL 1 HOUR")))).first()
+    first, last = events.agg(F.min(utc_date(F.col("ts"))),
+                             F.max(utc_date(F.col("ts") + F.expr("INTERVAL 1 HOUR")))).first()
     out = f"{run_dir(spark, 'hot_items_backfill')}/table"
     if first is None:
         return spark.createDataFrame([], "day date, window_end timestamp, rank int, "
                                          "item_id bigint, cnt bigint")
-    backfill_hot_items(spark, source_dir, out, first, last)
     return backfill_hot_items(spark, source_dir, out, first, last)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.session import run_dir
 from tidemark.sources import access_log, behavior, typed_events
 from tidemark.sources.sinks import write_table
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import read_lines, read_table
 
 
 def behavior_events_of(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -41,13 +41,15 @@ def order_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_behavior_ingest(spark: SparkSession, input_path: str, output_path: str,
-                        quarantine_path: str, on_error: str = "keep") -> None:
+                        quarantine_path: str, on_error: str = "keep",
+                        input_format: str = "parquet") -> None:
     """Parse a behaviour export into a typed table and a quarantine.
 
     With ``on_error="fail"`` the job stops at the first bad line; ``drop``
     writes no quarantine; ``keep`` writes rejected lines with their reason.
+    ``input_format="text"`` reads plain text files instead of a lines table.
     """
-    lines = spark.read.schema("line_no bigint, line string").parquet(input_path)
+    lines = read_lines(spark, input_path, input_format)
     if on_error == "fail":
         write_table(behavior.behavior_events(lines, "fail"), output_path)
         return
@@ -58,9 +60,10 @@ def run_behavior_ingest(spark: SparkSession, input_path: str, output_path: str,
 
 
 def run_access_log_ingest(spark: SparkSession, input_path: str, output_path: str,
-                          quarantine_path: str, on_error: str = "keep") -> None:
+                          quarantine_path: str, on_error: str = "keep",
+                        input_format: str = "parquet") -> None:
     """Parse an access log into a typed table and a quarantine."""
-    lines = spark.read.schema("line_no bigint, line string").parquet(input_path)
+    lines = read_lines(spark, input_path, input_format)
     if on_error == "fail":
         write_table(access_log.access_log_events(lines, "fail"), output_path)
         return

@@ -43,30 +43,17 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread_narrow_scan(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when a scan yields fewer partitions than cores.
-
-    A small input stored as one Parquet row group is read by a single task,
-    which then also runs all the per-row parsing before the first shuffle.
-    A round-robin exchange of the raw rows is cheaper than that serial work.
-    Large inputs arrive in many splits already and pass through unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one input table of a source folder with its declared schema."""
-    return spread_narrow_scan(spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name)))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name))
 
 
 def read_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read raw text lines as ``(line_no, line)``.
 
-    Parquet inputs already carry the arrival number. Plain text files get
-    ``line_no`` from the file order, which is only meaningful for one file.
+    Parquet inputs already carry the arrival number. Lines of plain text files
+    are numbered in ascending order within each file; numbers are unique, have
+    gaps, and say nothing about the order of lines in different files.
     """
     if fmt == "text":
         from pyspark.sql import functions as F

@@ -87,8 +87,9 @@ class EventStream:
     def step(self, kept: DataFrame, batch_id: int, new_max: int | None) -> None:
         raise NotImplementedError
 
-    def finish(self, spark: SparkSession, last: int) -> None:
-        """The input has ended: decide whatever is still open."""
+    def still_open(self, spark: SparkSession, last: int) -> DataFrame | None:
+        """What is undecided after batch ``last`` comes to if no more input arrives."""
+        return None
 
     def start(self, spark: SparkSession, source_dir: str, checkpoint: str,
               available_now: bool = True, max_files_per_trigger: int | None = None):
@@ -101,12 +102,15 @@ class EventStream:
 
     def run_to_end(self, spark: SparkSession, source_dir: str, checkpoint: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-        """Process everything present, close what is open and return all output."""
+        """Process everything present; return all output and what is still open.
+
+        Nothing is emitted for open rows, so a later run over a feed that has grown
+        decides them by what has arrived by then.
+        """
         self.start(spark, source_dir, checkpoint, True, max_files_per_trigger).awaitTermination()
         last = last_batch_id(spark, f"{self.state_dir}/max")
-        if last is not None:
-            self.finish(spark, last)
-        return self.results(spark)
+        rest = None if last is None else self.still_open(spark, last)
+        return self.results(spark) if rest is None else self.results(spark).unionByName(rest)
 
     def results(self, spark: SparkSession) -> DataFrame:
         return read_all(spark, f"{self.state_dir}/emitted", self.schema)
@@ -246,12 +250,10 @@ class OrderTimeouts(EventStream):
         finally:
             decided.unpersist()
 
-    def finish(self, spark, last):
+    def still_open(self, spark, last):
         remaining = read_batch(spark, f"{self.state_dir}/open", last, ORDER_SCHEMA)
-        write_batch(remaining.select("order_id", "event_id",
-                                     F.col("event_time").alias("create_time"),
-                                     F.lit(TIMEOUT).alias("status")),
-                    f"{self.state_dir}/timed_out", f"final_{last}")
+        return remaining.select("order_id", "event_id", F.col("event_time").alias("create_time"),
+                                F.lit(TIMEOUT).alias("status")).select(*OUTCOME_COLUMNS)
 
     def paid(self, spark):
         """The main output: creates paid in time."""

@@ -18,7 +18,9 @@ Each micro-batch (``foreachBatch``):
 Every table a batch writes is keyed by its batch id and overwritten if the
 batch runs again, and the source offsets live in the query's checkpoint, so a
 stopped job resumes where it left off without losing or doubling rows.
-:func:`finish` closes the windows still open once the input has ended.
+When the input has ended for now, :func:`run_to_end` adds the windows still open
+to what it returns. It emits nothing for them, so a later run over a feed that
+has grown goes on counting them and emits each window once.
 """
 
 from __future__ import annotations
@@ -59,11 +61,8 @@ class WindowStream:
     def output_dir(self) -> str:
         return f"{self.state_dir}/emitted"
 
-    def _emit(self, closed: DataFrame, batch_id) -> None:
-        rows = closed
-        if self.n:
-            rows = top_n(closed, "window_end", self.keys, self.n)
-        write_batch(rows, self.output_dir, batch_id)
+    def _ranked(self, counts: DataFrame) -> DataFrame:
+        return top_n(counts, "window_end", self.keys, self.n) if self.n else counts
 
     def process(self, events: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch of typed, accepted events."""
@@ -85,7 +84,8 @@ class WindowStream:
                            <= F.unix_micros(F.lit(new_max).cast("timestamp")))
         merged = merged.withColumn("_closed", closed_flag).persist()
         try:
-            self._emit(merged.where("_closed").drop("_closed"), batch_id)
+            write_batch(self._ranked(merged.where("_closed").drop("_closed")), self.output_dir,
+                        batch_id)
             write_batch(merged.where(~F.col("_closed")).drop("_closed"),
                         f"{self.state_dir}/open", batch_id)
         finally:
@@ -93,10 +93,10 @@ class WindowStream:
         write_batch(spark.createDataFrame([(new_max,)], MAX_SCHEMA), f"{self.state_dir}/max",
                     batch_id)
 
-    def finish(self, spark: SparkSession, last_batch_id: int) -> None:
-        """Close every window still open after the last batch: the input has ended."""
-        remaining = read_batch(spark, f"{self.state_dir}/open", last_batch_id, self.counts_schema)
-        self._emit(remaining, f"final_{last_batch_id}")
+    def still_open(self, spark: SparkSession, last_batch_id: int) -> DataFrame:
+        """What the windows left open by the last batch come to if no more input arrives."""
+        return self._ranked(read_batch(spark, f"{self.state_dir}/open", last_batch_id,
+                                       self.counts_schema))
 
     def results(self, spark: SparkSession) -> DataFrame:
         """Everything emitted so far."""
@@ -132,12 +132,11 @@ def start(spark: SparkSession, source_dir: str, kind: str, job: WindowStream, ch
 
 def run_to_end(spark: SparkSession, source_dir: str, kind: str, job: WindowStream,
                checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Process everything present, close the remaining windows and return all emitted rows."""
+    """Process everything present; return all emitted rows and those of windows still open."""
     start(spark, source_dir, kind, job, checkpoint, True, max_files_per_trigger).awaitTermination()
     last = last_batch_id(spark, f"{job.state_dir}/max")
-    if last is not None:
-        job.finish(spark, last)
-    return job.results(spark)
+    emitted = job.results(spark)
+    return emitted if last is None else emitted.unionByName(job.still_open(spark, last))
 
 
 def is_view() -> Column:
