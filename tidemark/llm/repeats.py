@@ -71,14 +71,17 @@ def joined_spans(first: np.ndarray, n: np.ndarray, length: int) -> list[tuple[in
 
 
 def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
-    """(row, first, n): repeated windows of ``docs`` (row, text), as starts ``first`` .. ``first + n - 1``."""
+    """(row, first, n): repeated windows of ``docs`` (row, doc_id, text), as starts ``first`` .. ``first + n - 1``.
+
+    ``row`` is the same for equal texts, which have equal repeats.
+    """
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in words.blocks(batches):
             text, first, n, anchor, name = runs_of(data, offsets, length)
             yield pa.record_batch({"row": batch.column("row").to_numpy()[text], "first": first.astype(np.int32),
                                    "n": n.astype(np.int32), "anchor": anchor, "name": name})
 
-    all_runs = tables.written(docs.mapInArrow(runs, "row long, first int, n int, anchor long, name long"), "repeat-runs")
+    all_runs = tables.written(docs.select("row", "text").mapInArrow(runs, "row long, first int, n int, anchor long, name long"), "repeat-runs")
     kinds = all_runs.groupBy("anchor", "name").agg(F.count(F.lit(1)).alias("times"), F.min(F.struct("row", "first", "n")).alias("one"))
     shared = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.sum("times").alias("times")).where("times > 1")
     whole = all_runs.join(kinds.where("times > 1").select("anchor", "name"), ["anchor", "name"]).select("row", "first", "n")
@@ -91,13 +94,17 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def parts():
+            before = None
             for batch, data, offsets in words.blocks(batches):
                 total = sums(data)
                 rows = zip(batch.column("row").to_pylist(), offsets.tolist(), batch.column("runs").to_pylist())
                 for row, offset, own in rows:
+                    if row == before:  # joined rows come in order, so copies follow each other
+                        continue
+                    before = row
                     at = np.concatenate([np.arange(r["first"], r["first"] + r["n"]) for r in own])
                     yield {"window": hashes(total, at + offset, at + offset + length) >> np.uint64(16),
-                           "row": np.full(len(at), row, np.uint64), "at": at.astype(np.uint64)}
+                           "row": np.full(len(at), row, np.int64).view(np.uint64), "at": at.astype(np.uint64)}
         return sent.dealt(parts(), "window")
 
     def equal(held: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -116,9 +123,9 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
         yield pa.record_batch({"row": row[cut], "first": at[cut].astype(np.int32),
                                "n": np.diff(cut, append=len(row)).astype(np.int32)})
 
-    found = docs.join(open_runs, "row").select("row", "text", "runs").mapInArrow(windows, sent.schema())
+    found = docs.join(open_runs, "row").mapInArrow(windows, sent.schema())
     some = back.gathered(sent.gathered(found, equal, back.schema()), starts, "row long, first int, n int")
-    return whole.union(some)
+    return whole.union(some).distinct()
 
 
 def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
@@ -129,8 +136,9 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     in one text, but never reach from one text to the next. All are judged on the texts as they came. Null
     and short texts stay whole; a null one counts as empty.
     """
-    kept = tables.written(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), "repeat-rows")
-    found = repeated_windows(kept.select("row", "text"), length).groupBy("row").agg(F.collect_list(F.struct("first", "n")).alias("runs"))
+    # Both joins of the texts have the same columns and key, so that one shuffle serves both.
+    kept = docs.select(F.xxhash64("text").alias("row"), F.col("doc_id").cast("long"), "text")
+    found = repeated_windows(kept, length).groupBy("row").agg(F.collect_list(F.struct("first", "n")).alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("first", pa.int32()), ("end", pa.int32())]))
@@ -147,7 +155,7 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "kept": pa.array(rest, pa.binary()),
                                    "spans": pa.array(spans, kind), "n_bytes": np.diff(offsets)})
 
-    return (kept.join(found, "row", "left").select(F.col("doc_id").cast("long"), "text", "runs")
+    return (kept.join(found, "row", "left")
             .mapInArrow(cut, "doc_id long, kept binary, spans array<struct<first:int,end:int>>, n_bytes long"))
 
 
