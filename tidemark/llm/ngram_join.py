@@ -12,6 +12,8 @@ several times:
   under the next.
 * Within the final groups, sizes of intersections decide.
 
+Once they're grouped, shingles are compared by 48 of their 64 bits.
+
 Documents with equal sets are one set from the start. A large group of near
 copies is compared block by block, and within a block only with one leader for
 each star of linked sets, unless the triangle inequality of the Jaccard
@@ -61,35 +63,39 @@ def profiles(docs: DataFrame, size: int) -> DataFrame:
 
 def shared_shingles(docs: DataFrame, size: int, at_least: Fraction) -> DataFrame:
     """The sets that may be linked: set, n, and their shingles that other sets have, rarest first."""
-    bits = packed.bucket_bits(docs)
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sent = packed.Packed({"shingle": 6, "set": 8, "n": 4}, buckets)
+    back = packed.Packed(sent.widths | {"sets": 4}, buckets)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def parts():
             for _, sets, names in sets_of(batches, size):
-                n = np.array([len(s) for s in sets], np.uint32)
-                yield {"shingle": np.concatenate(sets), "set": np.repeat(names, n), "n": np.repeat(n, n)}
-        return packed.dealt(parts(), "shingle", bits)
+                n = np.array([len(s) for s in sets], np.uint64)
+                yield {"shingle": np.concatenate(sets) >> np.uint64(16), "set": np.repeat(names, n.astype(np.int64)),
+                       "n": np.repeat(n, n.astype(np.int64))}
+        return sent.dealt(parts(), "shingle")
 
     def common(held: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
         order = np.argsort(held["shingle"])
         value = held["shingle"][order]
         same = np.append(value[1:] == value[:-1], False)
         order = order[same | np.append(False, same[:-1])]
-        shingle, name, n = (held[k][order] for k in ("shingle", "set", "n"))
+        shingle, name, n = (held.pop(k)[order] for k in ("shingle", "set", "n"))
         order = np.lexsort((name, shingle))
         shingle, name, n = shingle[order], name[order], n[order]
         new = np.append(True, (shingle[1:] != shingle[:-1]) | (name[1:] != name[:-1]))[:len(shingle)]
         shingle, name, n = shingle[new], name[new], n[new]
         starts = np.flatnonzero(np.append(True, shingle[1:] != shingle[:-1])[:len(shingle)])
         count = np.diff(starts, append=len(shingle))
-        spread = np.repeat(count, count)
+        spread = np.repeat(count, count).astype(np.uint64)
         kept = spread > 1
-        part = {"shingle": shingle[kept], "set": name[kept], "n": n[kept], "sets": spread[kept].astype(np.uint32)}
-        return packed.dealt([part] if kept.any() else [], "set", bits)
+        order = np.argsort(name[kept])
+        part = {"shingle": shingle, "set": name, "n": n, "sets": spread}
+        return back.dealt([{k: v[kept][order] for k, v in part.items()}], "set")
 
     def by_set(held: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
         order = np.lexsort((held["shingle"], held["sets"], held["set"]))
-        name, n, shingle, sets = (held[k][order] for k in ("set", "n", "shingle", "sets"))
+        name, n, shingle, sets = (held.pop(k)[order] for k in ("set", "n", "shingle", "sets"))
         starts = np.flatnonzero(np.append(True, name[1:] != name[:-1]))
         ends = np.append(starts[1:], len(name))
         enough = ends - starts >= needed(n[starts].astype(np.int64), at_least)
@@ -99,13 +105,10 @@ def shared_shingles(docs: DataFrame, size: int, at_least: Fraction) -> DataFrame
             yield pa.record_batch({
                 "set": name[s].view(np.int64), "n": n[s].astype(np.int64),
                 "shingles": pa.array([shingle[x:y].tobytes() for x, y in zip(s, e)], pa.binary()),
-                "sets": pa.array([sets[x:y].tobytes() for x, y in zip(s, e)], pa.binary())})
+                "sets": pa.array([sets[x:y].astype(np.uint32).tobytes() for x, y in zip(s, e)], pa.binary())})
 
-    arrays = {"shingle": np.uint64, "set": np.uint64, "n": np.uint32}
-    dealt = docs.select("text").mapInArrow(index, "bucket int, shingle binary, set binary, n binary")
-    found = packed.gathered(dealt, arrays, common, "bucket int, shingle binary, set binary, n binary, sets binary")
-    return packed.gathered(found, arrays | {"sets": np.uint32}, by_set,
-                           "set long, n long, shingles binary, sets binary")
+    found = sent.gathered(docs.select("text").mapInArrow(index, sent.schema()), common, back.schema())
+    return back.gathered(found, by_set, "set long, n long, shingles binary, sets binary")
 
 
 def prefixes(sets: DataFrame, order: int, at_least: Fraction) -> DataFrame:
