@@ -5,8 +5,11 @@ n shingles has to share ceil(t n) of them, so under any order of all shingles
 two linked sets meet within their first n - ceil(t n) + 1. The join uses that
 several times:
 
-* Rare shingles come first in every order. A set with too many shingles that no
-  other set has can't be linked, and most sets end there.
+* First the order is that of the shingles' hashes. With a prefix that is longer by
+  a shingles, linked sets share a of them there. Most sets don't share as many
+  with all others together and end there, at the cost of a part of their shingles.
+* From then on rare shingles come first. A set with too many shingles that no
+  other set has can't be linked.
 * The others have to meet under several orders that break ties differently.
   Sets that meet form groups, first under one order, then within these groups
   under the next.
@@ -52,13 +55,63 @@ def sets_of(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.R
 
 
 def profiles(docs: DataFrame, size: int) -> DataFrame:
-    """doc_id, number of distinct shingles and name of the set of each row."""
+    """doc_id, hash of id and text, number of distinct shingles and name of the set of each row."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, sets, names in sets_of(batches, size):
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "n": pa.array([len(s) for s in sets], pa.int64()),
-                                   "set": names.view(np.int64)})
+            yield pa.record_batch({"doc_id": batch.column("doc_id"), "row": batch.column("row"),
+                                   "n": pa.array([len(s) for s in sets], pa.int64()), "set": names.view(np.int64)})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n long, set long")
+    return (docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("row"), "text")
+            .mapInArrow(run, "doc_id long, row long, n long, set long"))
+
+
+def extra(n: np.ndarray, at_least: Fraction) -> np.ndarray:
+    """Shingles that two linked sets share in their prefixes under the order of hashes, if the smaller has n."""
+    return 1 + n * (at_least.denominator - at_least.numerator) // at_least.denominator
+
+
+def met_by_hash(docs: DataFrame, size: int, at_least: Fraction) -> DataFrame:
+    """(set, shared): how many shingles of a set's prefix are in other sets' prefixes, under the order of hashes."""
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sent = packed.Packed({"shingle": 6, "set": 8}, buckets)
+    back = packed.Packed({"set": 8}, buckets)
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def parts():
+            for _, sets, names in sets_of(batches, size):
+                first = np.unique(names, return_index=True)[1]
+                n = np.array([len(sets[i]) for i in first])
+                length = np.where(n > 0, np.minimum(n, n - needed(n, at_least) + extra(n, at_least)), 0)
+                # The prefix has the least hashes; mixed again, they're spread over all buckets.
+                least = np.concatenate([sets[i][:k] for i, k in zip(first, length)])
+                yield {"shingle": words.mixed(least) >> np.uint64(16), "set": np.repeat(names[first], length)}
+        return sent.dealt(parts(), "shingle")
+
+    def common(held: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        order = np.lexsort((held["set"], held["shingle"]))
+        shingle, name = (held.pop(k)[order] for k in ("shingle", "set"))
+        same = shingle[1:] == shingle[:-1]
+        new = np.append(True, ~same | (name[1:] != name[:-1]))[:len(shingle)]
+        shingle, name = shingle[new], name[new]
+        same = np.append(shingle[1:] == shingle[:-1], False)
+        return back.dealt([{"set": np.sort(name[same | np.append(False, same[:-1])])}], "set")
+
+    def counted(held: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        name, shared = np.unique(held["set"], return_counts=True)
+        yield pa.record_batch({"set": name.view(np.int64), "shared": shared.astype(np.int64)})
+
+    found = sent.gathered(docs.select("text").mapInArrow(index, sent.schema()), common, back.schema())
+    return back.gathered(found, counted, "set long, shared long")
+
+
+def likely(docs: DataFrame, known: DataFrame, size: int, at_least: Fraction) -> DataFrame:
+    """One text of each set that meets enough others under the order of hashes."""
+    up, down = at_least.numerator, at_least.denominator
+    smallest = F.ceil(F.col("n") * up / down)  # the size of the smallest set that can be linked
+    one = known.where("n > 0").groupBy("set").agg(F.min("row").alias("row"), F.min("n").alias("n"))
+    chosen = (one.join(met_by_hash(docs, size, at_least), "set")
+              .where(F.col("shared") > F.floor(smallest * (down - up) / down)).select("row"))
+    return docs.select(F.xxhash64("doc_id", "text").alias("row"), "text").join(chosen, "row").select("text")
 
 
 def shared_shingles(docs: DataFrame, size: int, at_least: Fraction) -> DataFrame:
@@ -206,7 +259,8 @@ def classes(docs: DataFrame, size: int = 5, at_least: Fraction = Fraction(4, 5))
     doc_id each get their own row.
     """
     known = tables.written(profiles(docs, size), "ngram-profiles")
-    sets = tables.written(shared_shingles(docs, size, at_least).withColumn("group", F.lit(0).cast("long")), "ngram-sets")
+    some = likely(docs.select(F.col("doc_id"), "text"), known, size, at_least)
+    sets = tables.written(shared_shingles(some, size, at_least).withColumn("group", F.lit(0).cast("long")), "ngram-sets")
     for order in range(ORDERS):
         met = prefixes(sets, order, at_least)
         first = met.groupBy("group", "shingle").agg(F.min("set").alias("first"), F.max("set").alias("last")).where("first < last")
