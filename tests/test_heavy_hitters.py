@@ -84,6 +84,14 @@ def test_small_summaries_stay_within_bound(spark):
     assert overcounted > 0
 
 
+def test_window_of_equally_rare_keys_has_a_leaderboard(spark):
+    start = datetime(2026, 3, 2, tzinfo=timezone.utc)
+    events = spark.createDataFrame([(k, start) for k in range(50)], "k bigint, ts timestamp")
+    got = approx_top_n(events, "k", 3, size="10 minutes", slide="5 minutes", capacity=9).collect()
+    assert len(got) == 6
+    assert all(1 <= r["cnt"] <= 1 + 50 / 10 for r in got)
+
+
 def test_counters_for_error():
     assert counters_for(0.001) == 999
     assert counters_for(0.5) == 1

@@ -3,9 +3,10 @@
 Each slide-long pane is reduced to a frequent-items summary of at most
 ``capacity`` counters (the Misra-Gries summary of the pane's exact counts):
 with ``t`` the ``capacity + 1``-th largest count of the pane (0 if it has
-fewer keys), every key keeps ``count - t`` if that is positive and is dropped
-otherwise. Summaries are mergeable by adding counters and adding ``t``, so a
-window's summary is the sum of its panes' summaries, and only those bounded
+fewer keys), every key keeps ``count - t`` if that is positive. Others are
+dropped, but for a pane's first ``n`` keys, which stay with 0 so that a window
+whose keys are all equally rare still has a leaderboard. Summaries are
+mergeable by adding counters and adding ``t``, so a window's summary is the sum of its panes' summaries, and only those bounded
 summaries are fanned out to the ``size / slide`` windows.
 
 For a key with true count ``c`` in a window whose summed thresholds are ``T``,
@@ -40,11 +41,12 @@ def counters_for(error: float) -> int:
 
 
 def pane_summaries(events: DataFrame, key: str, ts: str, slide_us: int,
-                   capacity: int, where: Column | None = None) -> DataFrame:
+                   capacity: int, where: Column | None = None, least: int = 0) -> DataFrame:
     """Per pane: kept counters ``(_pane, key, _f)`` and one threshold row with a null key.
 
     The threshold row carries ``t`` in ``_f``; keys are never null otherwise,
-    since rows with a null key are left out.
+    since rows with a null key are left out. The pane's first ``least`` keys
+    are kept even if their counter is 0.
     """
     rows = events.where(F.col(ts).isNotNull() & F.col(key).isNotNull())
     if where is not None:
@@ -62,9 +64,9 @@ def pane_summaries(events: DataFrame, key: str, ts: str, slide_us: int,
     counter = F.struct(F.col(key).alias("k"), (F.col("_c") - F.col("_t")).alias("f"))
     threshold = F.struct(F.lit(None).cast(key_type).alias("k"), F.col("_t").alias("f"))
     both = F.when(F.col("_r") == 1, F.array(counter, threshold)).otherwise(F.array(counter))
-    return (with_t.select("_pane", F.explode(both).alias("_e"))
-            .select("_pane", F.col("_e.k").alias(key), F.col("_e.f").alias("_f"))
-            .where(F.col(key).isNull() | (F.col("_f") > 0)))
+    return (with_t.where((F.col("_r") <= least) | (F.col("_r") == 1) | (F.col("_c") > F.col("_t")))
+            .select("_pane", F.explode(both).alias("_e"))
+            .select("_pane", F.col("_e.k").alias(key), F.col("_e.f").alias("_f")))
 
 
 def approx_top_n(events: DataFrame, key: str, n: int, ts: str = "ts",
@@ -81,8 +83,8 @@ def approx_top_n(events: DataFrame, key: str, n: int, ts: str = "ts",
     size_us, slide_us = micros(size), micros(slide)
     if size_us % slide_us:
         raise ValueError("size must be a multiple of slide")
-    capacity = capacity or counters_for(error)
-    summaries = pane_summaries(events, key, ts, slide_us, capacity, where)
+    capacity = max(n, capacity or counters_for(error))
+    summaries = pane_summaries(events, key, ts, slide_us, capacity, where, n)
     steps = size_us // slide_us
     ends = F.explode(F.sequence((F.col("_pane") + 1) * F.lit(slide_us),
                                 (F.col("_pane") + F.lit(steps)) * F.lit(slide_us),

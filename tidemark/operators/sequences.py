@@ -9,10 +9,11 @@ rows. None of the detectors puts a whole key into one task: rows are split
 into time buckets of the key, each bucket is processed on its own, and the
 little that crosses a bucket edge is carried over explicitly:
 
-* ``adjacent_pairs`` needs only each bucket's last row, taken from a small
-  per-bucket table;
-* ``bursts`` and ``first_follower`` look a bounded time back or ahead, so
-  rows near a bucket edge are copied into the neighbouring bucket as a halo.
+* ``adjacent_pairs``, ``bursts`` and ``first_follower`` look a bounded time back or
+  ahead, so rows near a bucket edge are copied into the neighbouring bucket as a
+  halo;
+* ``bursts`` first reduces a key's events to one row per time value, so that
+  a bucket's size depends on its width and not on the key's volume.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ def _list(cols: str | Sequence[str]) -> list[str]:
 
 def adjacent_pairs(events: DataFrame, keys: str | Sequence[str], first: Column, second: Column,
                    within: int, time_col: str = "event_time", seq_col: str = "event_id",
-                   carry: Sequence[str] = (), bucket: int = 3600) -> DataFrame:
+                   carry: Sequence[str] = (), bucket: int = 60) -> DataFrame:
     """Rows whose directly preceding row of the same key satisfies ``first``.
 
     Returns the rows ``b`` for which ``second`` holds, the key's previous row
@@ -42,35 +43,22 @@ def adjacent_pairs(events: DataFrame, keys: str | Sequence[str], first: Column,
     that split a key across tasks.
     """
     keys = _list(keys)
-    carry = list(carry)
+    width = max(bucket, within)
     rows = events.where(F.col(time_col).isNotNull())
     for k in keys:
         rows = rows.where(F.col(k).isNotNull())
-    rows = rows.withColumns({
-        "_b": F.floor(F.col(time_col) / F.lit(bucket)),
-        "_first": F.coalesce(first, F.lit(False)),
-        "_second": F.coalesce(second, F.lit(False)),
-    })
-    prev_fields = [F.col(time_col).alias("t"), F.col(seq_col).alias("s"),
-                   F.col("_first").alias("f"), *[F.col(c).alias(c) for c in carry]]
-    prev = F.struct(*prev_fields)
-    in_bucket = rows.withColumn("_prev", F.lag(prev).over(
+    home = F.floor(F.col(time_col) / F.lit(width))
+    near_next = F.col(time_col) > (home + 1) * F.lit(width) - F.lit(within)
+    spread = rows.withColumn("_home", home).withColumn(
+        "_b", F.explode(F.when(near_next, F.array("_home", F.col("_home") + 1)).otherwise(F.array("_home"))))
+    prev = F.struct(F.col(time_col).alias("t"), F.coalesce(first, F.lit(False)).alias("f"),
+                    *[F.col(c).alias(f"prev_{c}") for c in carry])
+    paired = spread.withColumn("_prev", F.lag(prev).over(
         Window.partitionBy(*keys, "_b").orderBy(time_col, seq_col)))
-    last_of_bucket = rows.groupBy(*keys, "_b").agg(
-        F.max_by(prev, F.struct(F.col(time_col), F.col(seq_col))).alias("_last"))
-    carried = last_of_bucket.select(
-        *keys, "_b", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_b")).alias("_carry"))
-    # Only rows opening a bucket need the carried row, and only seconds need it at all.
-    openers = in_bucket.where(F.col("_second") & F.col("_prev").isNull())
-    others = in_bucket.where(F.col("_second") & F.col("_prev").isNotNull())
-    opened = openers.join(carried, [*keys, "_b"], "left").withColumn("_prev", F.col("_carry")) \
-        .drop("_carry")
-    candidates = others.unionByName(opened)
-    matched = candidates.where(
-        F.col("_prev").isNotNull() & F.col("_prev.f")
+    matched = paired.where(
+        (F.col("_b") == F.col("_home")) & second & F.col("_prev.f")
         & ((F.col(time_col) - F.col("_prev.t")) < F.lit(within)))
-    return matched.select(*events.columns,
-                          *[F.col(f"_prev.{c}").alias(f"prev_{c}") for c in carry])
+    return matched.select(*events.columns, *[F.col(f"_prev.prev_{c}") for c in carry])
 
 
 def with_drain(rows: DataFrame, keys: str | Sequence[str], gap: int,
@@ -111,11 +99,11 @@ def bursts(events: DataFrame, keys: str | Sequence[str], where: Column, gap: int
     rows = events.where(F.col(time_col).isNotNull() & F.coalesce(where, F.lit(False)))
     for k in keys:
         rows = rows.where(F.col(k).isNotNull())
-    drained = with_drain(rows, keys, gap, time_col, bucket)
     row = F.struct(*[F.col(c) for c in events.columns])
-    grouped = drained.groupBy(*keys, "_drain").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min_by(row, F.struct(F.col(time_col), F.col(seq_col))).alias("_first"))
+    moments = rows.groupBy(*keys, F.col(time_col).alias("_t")).agg(
+        F.count(F.lit(1)).alias("_n"), F.min_by(row, F.struct(F.col(seq_col))).alias("_first"))
+    grouped = with_drain(moments, keys, gap, "_t", bucket).groupBy(*keys, "_drain").agg(
+        F.sum("_n").alias("_n"), F.min_by("_first", "_t").alias("_first"))
     return grouped.where(F.col("_n") >= min_count).select("_first.*")
 
 
