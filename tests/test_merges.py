@@ -72,3 +72,23 @@ def test_interrupted_run_repeated_equals_clean_run(spark, data_root, tmp_path, m
     got = run(spark, str(growing), results).rows(spark)
     columns, expected = rows_of_duckdb(source, sql)
     assert rows_of_spark(got, columns) == expected
+
+
+def test_orders_of_a_new_day_leave_older_days_alone(spark, tmp_path):
+    # Invented orders: one creation a day, and at last a payment soon after midnight.
+    feed, results = tmp_path / "order_events.parquet", str(tmp_path / "results")
+    day = 86_400
+
+    def append(rows):
+        spark.createDataFrame(rows, "order_id long, event_type string, event_time long, event_id long").write.mode("append").parquet(str(feed))
+        found = merges.merge_order_outcomes(spark, str(feed), results).rows(spark).collect()
+        files = {d: sorted(os.listdir(f"{results}/data/{d}")) for d in os.listdir(f"{results}/data") if d[:4] == "day="}
+        return {r["event_id"]: r["status"] for r in found}, files
+
+    _, first = append([(7, "create", day - 10, 1), (7, "create", 2 * day - 10, 2)])
+    status, second = append([(8, "create", 3 * day - 10, 3)])
+    assert status == {1: "timeOut", 2: "timeOut", 3: "timeOut"}
+    assert {d: second[d] for d in first} == first
+    status, third = append([(7, "pay", 2 * day + 10, 4)])
+    assert status == {1: "timeOut", 2: "success", 3: "timeOut"}
+    assert third["day=0"] == first["day=0"] and third["day=1"] != first["day=1"]

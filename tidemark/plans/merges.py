@@ -6,8 +6,8 @@ high-water mark (a filter the Parquet scan pushes down, so old files are
 skipped by their statistics), computes the affected part of the results and
 replaces just that part.
 
-The results table is partitioned (by day of window end, or by a hash bucket
-of the order id), and a run rewrites only the partitions it touched, with
+The results table is partitioned by day (of window end or order creation),
+and a run rewrites only the partitions it touched, with
 dynamic partition overwrite; other partitions keep their files.
 
 A run commits in two steps so that a run interrupted at any point and
@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -142,46 +142,35 @@ def merge_window_counts(spark: SparkSession, source_path: str, results_root: str
     return table
 
 
-def order_bucket(buckets: int):
-    """Hash bucket of an order id: the partition of its outcomes and history."""
-    return F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")
-
-
 def merge_order_outcomes(spark: SparkSession, source_path: str, results_root: str,
-                         within: int = 900, buckets: int = 256) -> UpsertedTable:
-    """One run of the order outcome table: re-decide the orders that got new rows.
+                         within: int = 900) -> UpsertedTable:
+    """One run of the order outcome table: decide the days again that new rows can change.
 
-    A late payment can change the outcome of older creates of its order, so an
-    affected order is decided again from all of its rows. Those come from a
-    history of usable rows kept under the results folder, partitioned by the
-    same bucket as the outcomes, so a run reads only its buckets' history.
+    A payment settles creations of less than ``within`` seconds before it, so it
+    changes its own day and, early in the day, the one before. Those days are
+    decided from a history of usable rows kept under the results folder by day.
+    Older days keep their files.
     """
-    table = UpsertedTable(results_root, "bucket", OUTCOME_COLUMNS,
+    table = UpsertedTable(results_root, "day", OUTCOME_COLUMNS,
                           "order_id bigint, event_id bigint, create_time bigint, status string")
     history = f"{results_root.rstrip('/')}/history"
-    hist_schema = StructType(SCHEMAS["order_events"].fields)
+
+    def day(seconds: Column) -> Column:
+        return F.floor(seconds / F.lit(86_400))
 
     def changed(spark_, new_rows, run):
-        fresh = typed_events.order_events(new_rows).drop("ts").withColumn(
-            "bucket", order_bucket(buckets))
-        fresh.write.mode("overwrite").partitionBy("bucket").parquet(
-            f"{history}/batch_id={run}")
-        touched = fresh.select("order_id", "bucket").distinct()
-        hit = [r[0] for r in touched.select("bucket").distinct().collect()]
-        past = (spark_.read.option("basePath", history).parquet(history)
-                .where(F.col("bucket").isin(hit) & (F.col("batch_id") <= run))
-                .select(*hist_schema.fieldNames(), "bucket"))
-        rows = past.join(touched, ["order_id", "bucket"], "left_semi")
-        decided = outcomes_of(rows.withColumn("ts", F.timestamp_seconds("event_time")), within) \
-            .select(*OUTCOME_COLUMNS).withColumn("bucket", order_bucket(buckets))
-        out_schema = StructType([StructField("order_id", LongType()),
-                                 StructField("event_id", LongType()),
-                                 StructField("create_time", LongType()),
-                                 StructField("status", decided.schema["status"].dataType),
-                                 StructField("bucket", decided.schema["bucket"].dataType)])
-        kept = (table.current(spark_, out_schema).where(F.col("bucket").isin(hit))
-                .join(touched, ["order_id", "bucket"], "left_anti"))
-        return kept.unionByName(decided)
+        fresh = typed_events.order_events(new_rows).drop("ts").withColumn("day", day(F.col("event_time")))
+        fresh.write.mode("overwrite").partitionBy("day").parquet(f"{history}/batch_id={run}")
+        reached = F.explode(F.sequence(day(F.col("event_time") - F.lit(within - 1)), F.col("day")))
+        days = [r[0] for r in fresh.select(reached).distinct().collect()]
+        ahead = -(-within // 86_400)
+        read = sorted({d + i for d in days for i in range(ahead + 1)})
+        schema = StructType([*SCHEMAS["order_events"].fields, StructField("day", LongType()),
+                             StructField("batch_id", LongType())])
+        rows = (spark_.read.schema(schema).option("basePath", history).parquet(history)
+                .where(F.col("day").isin(read) & (F.col("batch_id") <= run)))
+        return (outcomes_of(rows, within).select(*OUTCOME_COLUMNS)
+                .withColumn("day", day(F.col("create_time"))).where(F.col("day").isin(days)))
 
     table.run(spark, _new_rows(spark, source_path, "order_events", "event_id"), "event_id",
               changed)
