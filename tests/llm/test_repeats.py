@@ -21,3 +21,12 @@ def test_bytes_of_repeated_windows_go(spark, length):
     got = {r.doc_id: (bytes(r.kept), len(r.spans)) for r in repeats.without_repeats(docs, length).collect()}
     assert got == expected and any(n for _, n in got.values())
     assert repeats.without_repeats(docs.limit(0), length).count() == 0
+
+
+def test_different_strings_with_equal_sums_stay(spark):
+    # Made up for the test: a Thue-Morse string and its opposite have equal polynomial sums modulo 2**64.
+    one = "".join("ab"[bin(i).count("1") % 2] for i in range(1024))
+    other = one.translate(str.maketrans("ab", "ba"))
+    for texts in ([one, other], ["c" + one + "dd", "eee" + other + "ffff"]):
+        docs = spark.createDataFrame([(i, t, None, 0) for i, t in enumerate(texts)], DOCS)
+        assert {r.doc_id: bytes(r.kept).decode() for r in repeats.without_repeats(docs, 1024).collect()} == dict(enumerate(texts))

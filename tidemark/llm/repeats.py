@@ -5,7 +5,8 @@ string with the least hash, so equal windows have equal anchors at equal places.
 Successive windows with one anchor make a run. That settles most of the corpus
 from a few numbers per run: an anchor that occurs once has no repeated window,
 and runs with equal texts are repeated as a whole. Only runs that share
-an anchor but not their text have their windows compared one by one.
+an anchor but not their text have their windows compared one by one, by two
+independent hashes of 95 bits together.
 """
 
 from __future__ import annotations
@@ -20,6 +21,10 @@ from pyspark.sql import functions as F
 from tidemark.llm import packed, tables, words
 
 ANCHOR = 64
+#: The second hash is a polynomial over the field of this prime. Strings can have equal
+#: sums modulo 2**64 by their pattern alone, whatever the base; those differ here.
+PRIME = np.uint64(2**31 - 1)
+RADIX = 1_284_865_837
 
 
 def sums(data: np.ndarray) -> np.ndarray:
@@ -33,6 +38,30 @@ def hashes(total: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return words.mixed((total[end] - total[start]) * words.powers(words.INVERSE, len(total))[start] + (end - start).astype(np.uint64))
 
 
+_field_powers: dict[int, np.ndarray] = {}
+
+
+def field_powers(base: int, n: int) -> np.ndarray:
+    """base**0 .. base**(n-1) modulo PRIME, kept for the next block."""
+    have = _field_powers.get(base, np.ones(1, np.uint64))
+    while len(have) < n:
+        have = np.append(have, have * np.uint64(pow(base, len(have), int(PRIME))) % PRIME)
+    _field_powers[base] = have
+    return have[:n]
+
+
+def field_sums(data: np.ndarray) -> np.ndarray:
+    """Running sums that give the second hash of any string of the block."""
+    out = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * field_powers(RADIX, len(data)) % PRIME, out=out[1:])
+    return out
+
+
+def field_hashes(total: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """31-bit hashes that don't depend on those of ``hashes``."""
+    return (total[end] - total[start]) % PRIME * field_powers(pow(RADIX, -1, int(PRIME)), len(total))[start] % PRIME
+
+
 def least(values: np.ndarray, width: int) -> np.ndarray:
     """The least of each ``width`` successive values."""
     n = len(values) - width + 1
@@ -58,8 +87,9 @@ def runs_of(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     new = np.append(True, (anchor[1:] != anchor[:-1]) | ~inside[:-1]) & inside
     first = np.flatnonzero(new)
     n = np.add.reduceat(inside, first) if len(first) else np.empty(0, np.int64)
-    return (text[first], first - offsets[text[first]], n, own[anchor[first].astype(np.int64)].view(np.int64),
-            hashes(total, first, first + n - 1 + length).view(np.int64))
+    end = first + n - 1 + length
+    name = words.mixed(hashes(total, first, end) ^ field_hashes(field_sums(data), first, end) << np.uint64(32))
+    return text[first], first - offsets[text[first]], n, own[anchor[first].astype(np.int64)].view(np.int64), name.view(np.int64)
 
 
 def joined_spans(first: np.ndarray, n: np.ndarray, length: int) -> list[tuple[int, int]]:
@@ -89,29 +119,35 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
                  .groupBy("one.row").agg(F.collect_list(F.struct("one.first", "one.n")).alias("runs")))
 
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sent = packed.Packed({"window": 6, "row": 8, "at": 4}, buckets)
+    sent = packed.Packed({"window": 8, "second": 4, "row": 8, "at": 4}, buckets)
     back = packed.Packed({"deal": 4, "row": 8, "at": 4}, buckets)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def parts():
             before = None
             for batch, data, offsets in words.blocks(batches):
-                total = sums(data)
+                total, second = sums(data), field_sums(data)
                 rows = zip(batch.column("row").to_pylist(), offsets.tolist(), batch.column("runs").to_pylist())
                 for row, offset, own in rows:
                     if row == before:  # joined rows come in order, so copies follow each other
                         continue
                     before = row
                     at = np.concatenate([np.arange(r["first"], r["first"] + r["n"]) for r in own])
-                    yield {"window": hashes(total, at + offset, at + offset + length) >> np.uint64(16),
+                    yield {"window": hashes(total, at + offset, at + offset + length),
+                           "second": field_hashes(second, at + offset, at + offset + length),
                            "row": np.full(len(at), row, np.int64).view(np.uint64), "at": at.astype(np.uint64)}
         return sent.dealt(parts(), "window")
 
     def equal(held: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
-        order = np.argsort(held["window"])
-        value = held["window"][order]
-        same = np.append(value[1:] == value[:-1], False)
-        order = order[same | np.append(False, same[:-1])]
+        def alike(order: np.ndarray, *names: str) -> np.ndarray:
+            """Those of ``order`` that agree with a neighbour in all named arrays."""
+            same = np.zeros(len(order), bool)
+            same[:-1] = np.logical_and.reduce([held[k][order[1:]] == held[k][order[:-1]] for k in names])
+            same[1:] |= same[:-1].copy()
+            return order[same]
+
+        order = alike(np.argsort(held["window"]), "window")
+        order = alike(order[np.lexsort((held["second"][order], held["window"][order]))], "window", "second")
         row, at = held["row"][order], held["at"][order]
         order = np.argsort(row, kind="stable")
         return back.dealt([{"deal": words.mixed(row[order]) >> np.uint64(32), "row": row[order], "at": at[order]}], "deal")
