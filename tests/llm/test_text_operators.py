@@ -98,6 +98,31 @@ def test_licenses_are_found_where_they_stand(spark):
     assert licenses.scan(docs, notices.limit(0)).count() == 0
 
 
+def test_related_licenses_are_told_apart(spark):
+    gnu = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+           "the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+           "conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+           "following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
+           "the following disclaimer in the documentation and/or other materials provided with the distribution. ")
+    third = ("Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+             "derived from this software without specific prior written permission.")
+    texts = {
+        "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+               "documentation files (the \"Software\"), to deal in the Software without restriction",
+        "GPL-2.0": gnu.format("General Public License", "2"), "GPL-3.0": gnu.format("General Public License", "3"),
+        "LGPL-2.1": gnu.format("Lesser General Public License", "2.1"), "LGPL-3.0": gnu.format("Lesser General Public License", "3"),
+        "AGPL-3.0": gnu.format("Affero General Public License", "3"), "BSD-2-Clause": bsd, "BSD-3-Clause": bsd + "3. " + third,
+        "BSD-4-Clause": bsd + "3. All advertising materials mentioning features or use of this software must display the following "
+                              "acknowledgement: This product includes software developed by the organization. 4. " + third,
+    }
+    rows = [*texts.items(), ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
+            ("Apache-2.0", "Apache License\n  Version 2.0, January 2004\n")]
+    docs = spark.createDataFrame([(i, f"file header {text} and code") for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    got = sorted((r.doc_id, r.license) for r in licenses.told_apart(licenses.scan(docs, licenses.usual_notices(spark))).collect())
+    assert got == [(i, name) for i, (name, _) in enumerate(rows)]
+
+
 def test_slots_are_a_permutation():
     for size in (1, 2, 5, 1000):
         slots = token_shards.permuted(np.arange(size), size, 5)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm import tables
@@ -29,12 +29,55 @@ NOTICES = {
     "MIT": "Released under the MIT License",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
 }
+#: Other notices, titles and clauses of licenses. Those of related licenses are short enough that the words in which
+#: they differ stand in more than a fifth of their shingles.
+FURTHER = {
+    "0BSD": ("purpose with or without fee is hereby granted. THE SOFTWARE IS PROVIDED AS IS AND THE AUTHOR DISCLAIMS ALL WARRANTIES",),
+    "AGPL-3.0": ("under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License",
+                 "licensed under the GNU Affero General Public License, version 3",
+                 "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
+    "Apache-2.0": ("Apache License Version 2.0, January 2004",),
+    "BSD-3-Clause": ("may be used to endorse or promote products derived from this software without specific prior written permission",),
+    "BSD-4-Clause": ("All advertising materials mentioning features or use of this software must display the following acknowledgement",),
+    "BSL-1.0": ("Boost Software License - Version 1.0 - August 17th, 2003",),
+    "CC-BY-NC-4.0": ("licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",),
+    "CC-BY-NC-SA-4.0": ("licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",),
+    "CC-BY-ND-4.0": ("licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License",),
+    "CC-BY-SA-4.0": ("licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",),
+    "CC0-1.0": ("has waived all copyright and related or neighboring rights to",
+                "the Creative Commons CC0 1.0 Universal"),
+    "EPL-2.0": ("terms of the Eclipse Public License 2.0",
+                "terms of the Eclipse Public License v. 2.0"),
+    "GPL-2.0": ("under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License",
+                "under the terms of the GNU General Public License version 2 as published by the Free Software Foundation",
+                "under the GNU General Public License, version 2",
+                "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    "GPL-3.0": ("under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License",
+                "GNU GENERAL PUBLIC LICENSE Version 3, 29 June"),
+    "LGPL-2.1": ("under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License",
+                 "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
+    "LGPL-3.0": ("under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License",
+                 "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    "MIT": ("Licensed under the MIT License",
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
+    "MPL-2.0": ("Mozilla Public License Version 2.0 1. Definitions",),
+    "Unlicense": ("This is free and unencumbered software released into the public domain",),
+    "Zlib": ("This software is provided as-is, without any express or implied warranty. In no event will the authors be held liable for any damages",),
+}
+#: Notices that other licenses share or nearly share, and within how many words of their start the others' own words follow.
+REFINED = (("BSD-2-Clause", ("BSD-3-Clause", "BSD-4-Clause"), 130), ("ISC", ("0BSD",), 30), ("GPL-3.0", ("GPL-2.0",), 6))
 SIZE = 5
 CONTAINED = 0.8
 #: Least probability that a window meets the template that it contains.
 FOUND = 0.9999
 
 
+def usual_notices(spark: SparkSession) -> DataFrame:
+    """NOTICES and FURTHER as rows (license, text)."""
+    rows = [*NOTICES.items(), *((name, text) for name, texts in FURTHER.items() for text in texts)]
+    return spark.createDataFrame(rows, "license string, text string")
+
+
 def words_of(text: Column) -> Column:
     return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
@@ -105,7 +148,19 @@ def scan(docs: DataFrame, templates: DataFrame) -> DataFrame:
     return found.groupBy("doc_id", "license", "first_word").agg(F.max("containment").alias("containment"))
 
 
+def told_apart(found: DataFrame) -> DataFrame:
+    """``found`` with a notice that several licenses share named by the clause that follows, if any."""
+    for shared, own, reach in REFINED:
+        near = Window.partitionBy("doc_id").orderBy("first_word")
+        clause = F.max(F.when(F.col("license").isin(*own), F.col("license"))).over(near.rangeBetween(0, reach))
+        start = F.max(F.col("license") == shared).over(near.rangeBetween(-reach, 0))
+        found = (found.select("*", clause.alias("clause"), start.alias("started"))
+                 .where(~(F.col("license").isin(*own) & F.col("started")))
+                 .withColumn("license", F.when(F.col("license") == shared, F.coalesce("clause", "license")).otherwise(F.col("license")))
+                 .drop("clause", "started"))
+    return found
+
+
 def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
     """The usual license notices in all documents."""
-    notices = spark.createDataFrame(list(NOTICES.items()), "license string, text string")
-    return scan(tables.read(spark, source_dir, "documents"), notices)
+    return told_apart(scan(tables.read(spark, source_dir, "documents"), usual_notices(spark)))
