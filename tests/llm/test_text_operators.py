@@ -148,3 +148,17 @@ def test_shards_hold_every_text_once_and_resume(spark, docs, tmp_path):
     texts = [coder.decode([i for i in part.tolist() if i != 50256]) for part in parts]
     assert sorted(filter(None, texts)) == sorted(r[1] for r in documents() if r[1])
     assert token_shards.shards(docs.limit(0), token_shards.vocabulary_file()).count() == 0
+
+
+def test_saved_shards_are_those_asked_for(spark, docs, tmp_path):
+    packed = str(tmp_path / "sequences")
+    token_shards.sequences(docs.repartition(3), token_shards.vocabulary_file(), 64).write.parquet(packed)
+    def made(key):
+        return token_shards.bound_shards(spark.read.parquet(packed).repartition(5), 16, key)
+    def stored():
+        return {p.name: p.read_bytes() for p in (tmp_path / "out").iterdir()}
+    token_shards.save(made(5), str(tmp_path / "out")).collect()
+    first = stored()
+    assert not any(r.written for r in token_shards.save(made(5), str(tmp_path / "out")).collect())
+    token_shards.save(made(6), str(tmp_path / "out")).collect()
+    assert stored() == {f"shard-{r.shard:08d}.bin": bytes(r.data) for r in made(6).collect()} != first

@@ -104,7 +104,15 @@ def shards(docs: DataFrame, vocabulary: str, length: int = LENGTH, per_shard: in
     two bytes (four for vocabularies of 65,536 ids or more). ``n_tokens`` counts
     ids without padding. Without documents there are no shards.
     """
-    made = tables.written(sequences(docs, vocabulary, length), "token-sequences")
+    return bound_shards(tables.written(sequences(docs, vocabulary, length), "token-sequences"), per_shard, key)
+
+
+def bound_shards(made: DataFrame, per_shard: int = PER_SHARD, key: int = 5) -> DataFrame:
+    """The shards of a written table of ``sequences``.
+
+    The same table always gives the same shards. Texts packed anew may fall into
+    other sequences, so a run that was stopped goes on from the table that it wrote.
+    """
     parts = made.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
     before = F.sum("n").over(Window.orderBy("part")) - F.col("n")
     starts = parts.select("part", before.alias("start"))
@@ -138,7 +146,7 @@ def shards(docs: DataFrame, vocabulary: str, length: int = LENGTH, per_shard: in
 
     indexed = made.join(F.broadcast(starts), "part").select((F.col("start") + F.col("place")).alias("index"), "n_tokens", "tokens")
     placed = indexed.mapInArrow(place, "shard long, slot long, n_tokens int, tokens binary")
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(made.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (placed.repartitionByRange(partitions, "shard").sortWithinPartitions("slot")
             .mapInArrow(bind, "shard long, first_slot long, n_sequences int, n_tokens long, stride int, sha256 string, data binary"))
 
@@ -146,17 +154,24 @@ def shards(docs: DataFrame, vocabulary: str, length: int = LENGTH, per_shard: in
 def save(made: DataFrame, folder: str) -> DataFrame:
     """Writes each shard to ``folder`` as shard-<number>.bin; (shard, file, written) for each.
 
-    ``folder`` is a URI or path that all executors reach. A file of the right
-    size is kept, so a run that was stopped goes on where it ended. Files
-    appear whole or not at all.
+    ``folder`` is a URI or path that all executors reach. A file is kept if its
+    bytes have the shard's sha256 and replaced otherwise, so a run that was stopped goes
+    on where it ended if ``made`` comes from the same sequences. Files appear whole or
+    not at all. Files of other shard numbers stay as they are.
     """
+    def same(store: pyarrow.fs.FileSystem, file: str, row: dict) -> bool:
+        if store.get_file_info(file).size != len(row["data"]):
+            return False
+        with store.open_input_stream(file) as there:
+            return hashlib.sha256(there.read()).hexdigest() == row["sha256"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, top = pyarrow.fs.FileSystem.from_uri(folder)
         store.create_dir(top)
         for batch in batches:
             for row in batch.to_pylist():
                 file = f"{top}/shard-{row['shard']:08d}.bin"
-                new = store.get_file_info(file).size != len(row["data"])
+                new = not same(store, file, row)
                 if new:
                     own = f"{file}.{uuid.uuid4().hex}"
                     with store.open_output_stream(own) as out:
