@@ -92,6 +92,16 @@ def test_chat_layouts_become_turns_and_read_back(spark):
         assert got.formatted.count("<|im_end|>") == len(row.turns) and "</s>" not in got.formatted
 
 
+def test_messages_of_two_layouts_share_a_table(spark):
+    # Made-up messages.
+    records = spark.createDataFrame(
+        [(1, [("user", "a", None), ("assistant", "b", None)]), (2, [("user", None, "c"), (None, None, "d")]),
+         (3, [("user", None, None)]), (4, []), (5, None), (6, [("user", "a", "c")])],
+        "id int, messages array<struct<role:string,text:string,content:string>>")
+    got = {r.id: r.turns and [tuple(t) for t in r.turns] for r in chat.canonical(records).collect()}
+    assert got == {1: [("user", "a"), ("assistant", "b")], 2: [("user", "c"), ("", "d")], 3: [("user", "")], 4: [], 5: None, 6: None}
+
+
 def test_linked_vectors_equal_those_of_all_pairs(spark):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(12, 8))

@@ -53,20 +53,23 @@ LAYOUTS = (
 
 
 def filled_paths(kind: DataType, name: str, value: Column) -> list[tuple[str, Column]]:
-    """The leaf paths below a field, each with whether a record fills it; a list fills all paths of its elements."""
+    """The leaf paths below a field, each with whether a record fills it; a list fills a path if any element does."""
     if isinstance(kind, StructType):
         return [x for f in kind.fields for x in filled_paths(f.dataType, f"{name}.{f.name}", value[f.name])]
-    if isinstance(kind, ArrayType):
-        inner = filled_paths(kind.elementType, f"{name}[]", F.lit(None)) if isinstance(kind.elementType, StructType) else []
-        return [(path, value.isNotNull()) for path, _ in inner] or [(f"{name}[]", value.isNotNull())]
-    return [(name, value.isNotNull())]
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, StructType):
+        def any_fills(i: int) -> Column:
+            return F.exists(value, lambda element: filled_paths(kind.elementType, f"{name}[]", element)[i][1])
+        inner = filled_paths(kind.elementType, f"{name}[]", F.lit(None))
+        return [(path, any_fills(i)) for i, (path, _) in enumerate(inner)]
+    return [(f"{name}[]" if isinstance(kind, ArrayType) else name, value.isNotNull())]
 
 
 def canonical(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS, name: str = "turns") -> DataFrame:
     """``records`` and their turns as a list of (role, text).
 
     Fields that no layout mentions don't count. A record whose layout is
-    unknown has null turns. Null roles and texts become empty ones.
+    unknown has null turns. Null roles and texts become empty ones, so a list of
+    messages also fits a layout if it lacks one of the fields everywhere.
     """
     known = {path for layout in layouts for path in layout.paths}
     paths = [x for f in records.schema.fields for x in filled_paths(f.dataType, f.name, F.col(f"`{f.name}`")) if x[0] in known]
@@ -75,7 +78,12 @@ def canonical(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS, name: str
     turns = F.lit(None).cast(TURNS)
     for layout in layouts:
         if {path for path, _ in paths}.issuperset(layout.paths):
-            turns = F.when(fingerprint == layout.fingerprint, F.expr(layout.turns).cast(TURNS)).otherwise(turns)
+            fits = fingerprint == layout.fingerprint
+            lists = {path.split("[].")[0] for path in layout.paths}
+            if len(lists) == 1 and all("[]." in path for path in layout.paths):
+                within = F.size(F.array_except(filled, F.array(*map(F.lit, layout.paths)))) == 0
+                fits = fits | (F.col(lists.pop()).isNotNull() & within)
+            turns = F.when(fits, F.expr(layout.turns).cast(TURNS)).otherwise(turns)
     full = F.transform(turns, lambda t: F.struct(F.coalesce(t["role"], F.lit("")).alias("role"), F.coalesce(t["text"], F.lit("")).alias("text")))
     return records.withColumn(name, full)
 
