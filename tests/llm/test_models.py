@@ -102,6 +102,16 @@ def test_messages_of_two_layouts_share_a_table(spark):
     assert got == {1: [("user", "a"), ("assistant", "b")], 2: [("user", "c"), ("", "d")], 3: [("user", "")], 4: [], 5: None, 6: None}
 
 
+def test_a_mask_of_wrong_lengths_is_an_error(spark):
+    # Made-up turns; the mask's lengths are wrong on purpose.
+    records = spark.createDataFrame([("ask", "reply")], "prompt string, completion string")
+    made = chat.formatted(chat.canonical(records)).select("formatted", "mask")
+    assert chat.read_back(made).first().turns[1].text == "reply"
+    wrong = made.selectExpr("formatted", "transform(mask, m -> named_struct('length', m.length + 1, 'learnt', m.learnt)) as mask")
+    with pytest.raises(Exception, match="mask doesn't fit"):
+        chat.read_back(wrong).collect()
+
+
 def test_linked_vectors_equal_those_of_all_pairs(spark):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(12, 8))

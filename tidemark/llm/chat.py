@@ -134,13 +134,27 @@ def formatted(records: DataFrame, template: Template = Template(), turns: str =
 
 
 def read_back(texts: DataFrame, template: Template = Template()) -> DataFrame:
-    """``texts`` with ``turns``, as (role, text, learnt), recovered from ``formatted`` and ``mask`` alone."""
+    """``texts`` with ``turns``, as (role, text, learnt), recovered from ``formatted`` and ``mask`` alone.
+
+    The text is split at its marks, which takes one pass however many turns it has, and
+    every part must have the length that the mask gives it. So the learnt texts are
+    those under the mask; a mask that doesn't fit is an error.
+    """
     pieces = F.split("formatted", re.escape(template.end))
     own = F.slice(pieces, 1, F.size(pieces) - 1)
-    return texts.withColumn("turns", F.transform(own, lambda piece, i: F.struct(
-        template.unescaped(F.substring_index(F.substr(piece, F.lit(len(template.start) + 1)), template.middle, 1)).alias("role"),
-        template.unescaped(F.substring_index(piece, template.middle, -1)).alias("text"),
-        F.get("mask", 3 * i + 1)["learnt"].alias("learnt"))))
+
+    def turn(piece: Column, i: Column) -> Column:
+        head, body = F.substring_index(piece, template.middle, 1), F.substring_index(piece, template.middle, -1)
+        lengths = (F.length(head) + len(template.middle), F.length(body), F.lit(len(template.end)))
+        fits = F.lit(True)
+        for k, length in enumerate(lengths):
+            fits = fits & F.get("mask", 3 * i + k)["length"].eqNullSafe(length)
+        return F.struct(
+            template.unescaped(F.substr(head, F.lit(len(template.start) + 1))).alias("role"),
+            F.when(fits, template.unescaped(body)).otherwise(F.raise_error(F.lit("The mask doesn't fit the formatted text."))).alias("text"),
+            F.get("mask", 3 * i + 1)["learnt"].alias("learnt"))
+
+    return texts.withColumn("turns", F.transform(own, turn))
 
 
 def conversation_digests(rows: DataFrame) -> DataFrame:
