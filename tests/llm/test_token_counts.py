@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tidemark.llm import token_counts
+from tidemark.llm import compiled_tokenizer, token_counts
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 PARTS = ["a", "s", "t", "'", "'re", "'ll", "r", "e", "v", " ", "  ", "\n", "\t", " ", "1", "²", "!", "é", "中", "🙂", "̀", "\x00",
@@ -25,9 +25,13 @@ def expected():
     return [len(e) for e in Tokenizer.from_file(FILE).encode_batch(texts(), add_special_tokens=False)]
 
 
-def counts(counter):
+def joined():
     raw = [t.encode() for t in texts()]
-    return counter.counts(np.frombuffer(b"".join(raw), np.uint8), np.append(0, np.cumsum([*map(len, raw)]))).tolist()
+    return np.frombuffer(b"".join(raw), np.uint8), np.append(0, np.cumsum([*map(len, raw)]))
+
+
+def counts(machine):
+    return machine.counts(*joined()).tolist()
 
 
 def test_counts_are_those_of_the_library(spark, expected):
@@ -41,18 +45,29 @@ def test_counts_are_those_of_the_library(spark, expected):
 
 
 def test_pieces_beyond_the_room_for_states_are_counted_too(monkeypatch, expected):
-    monkeypatch.setattr(token_counts, "STATES", 40)
+    monkeypatch.setattr(compiled_tokenizer, "STATES", 40)
     with open(FILE, encoding="utf-8") as file:
-        assert counts(token_counts.Counter(file.read())) == expected
+        assert counts(compiled_tokenizer.Machine(file.read())) == expected
 
 
 def test_chunks_of_any_size_agree(monkeypatch, expected):
-    monkeypatch.setattr(token_counts, "CHUNK", 3)
+    monkeypatch.setattr(compiled_tokenizer, "CHUNK", 3)
+    with open(FILE, encoding="utf-8") as file:
+        assert counts(compiled_tokenizer.Machine(file.read())) == expected
+
+
+@pytest.mark.parametrize("states", [40, 1 << 17])
+def test_tokens_are_those_of_the_library(monkeypatch, states):
+    monkeypatch.setattr(compiled_tokenizer, "STATES", states)
+    library = Tokenizer.from_file(FILE)
+    library.encode_special_tokens = True
     with open(FILE, encoding="utf-8") as file:
-        assert counts(token_counts.Counter(file.read())) == expected
+        ids, ends = compiled_tokenizer.Machine(file.read()).tokens(*joined())
+    assert ids.tolist() == [i for e in library.encode_batch(texts(), add_special_tokens=False) for i in e.ids]
+    assert set(joined()[1]) <= {0, *ends.tolist()}
 
 
 def test_other_tokenizers_are_refused():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         with pytest.raises(ValueError):
-            token_counts.Counter(file.read())
+            compiled_tokenizer.Machine(file.read())
