@@ -37,7 +37,7 @@ HERE, BEFORE = 1, 2
 #: Characters of a chunk of the splitter.
 CHUNK = 256
 #: States that a merger may have; each takes a kilobyte once it is used.
-STATES = 1 << 17
+STATES = 3 << 15
 #: Longer tokens up to which a state knows each by itself; beyond, it only knows the token before them.
 MANY = 6
 #: Pieces still open when the merger leaves the lockstep and follows each by itself.
@@ -143,8 +143,8 @@ class Machine:
                 self.token[node] = i
         self.length = np.zeros(max(self.text_of) + 1, np.int64)
         self.length[[*self.text_of]] = [*map(len, self.text_of.values())]
-        self.neighbours: dict[tuple[int, int], bool] = {}
-        self.open: dict[tuple[int, int], object] = {}
+        self.neighbours: dict[int, bool] = {}
+        self.open: dict[int, object] = {}
         #: Next state times 256, plus 128 and the change in tokens; 0: not compiled yet. State 1 keeps pieces that need a state too many.
         self.moves = np.zeros((STATES, 256), np.int32)
         self.moves[1] = 1 << 8 | 128
@@ -163,19 +163,20 @@ class Machine:
 
     def together(self, last: int, token: int) -> bool:
         """Whether the tokenizer keeps these two tokens when their texts meet (-1: the piece begins)."""
-        pair = (last, token)
+        pair = last << 32 | token
         if pair not in self.neighbours:
             text = self.text_of[token] if last < 0 else self.text_of[last] + self.text_of[token]
-            self.neighbours[pair] = [t.id for t in self.model.tokenize(text)] == [t for t in pair if t >= 0]
+            self.neighbours[pair] = [t.id for t in self.model.tokenize(text)] == [t for t in (last, token) if t >= 0]
         return self.neighbours[pair]
 
     def chances(self, node: int, last: int) -> object:
         """Names which longer tokens can still follow ``last`` from this node on; None: none can."""
-        if (node, last) not in self.open:
+        key = last << 32 | node
+        if key not in self.open:
             tokens = self.below[node]
             name = last if len(tokens) > MANY else tuple(t for t in tokens if self.together(last, t))
-            self.open[node, last] = None if name == () else name
-        return self.open[node, last]
+            self.open[key] = None if name == () else name
+        return self.open[key]
 
     def compiled(self, state: int, byte: int) -> int:
         """The move from a state with one byte."""

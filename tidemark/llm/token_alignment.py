@@ -102,7 +102,7 @@ def written_out(ids: np.ndarray, signs: np.ndarray) -> tuple[bytes, np.ndarray]:
     if not _digits or len(_digits[0]) <= ids.max(initial=0):
         names = np.char.mod("%d", np.arange(max(1 << 16, int(ids.max(initial=0)) + 1))).astype("S")
         _digits[:] = [np.pad(names.view(np.uint8).reshape(len(names), -1), ((0, 0), (0, 1))), np.char.str_len(names)]
-    digits, length = _digits[0][ids], _digits[1][ids]
+    digits, length = np.take(_digits[0], ids, 0), _digits[1][ids]
     digits[np.arange(len(ids)), length] = signs
     return digits[digits != 0].tobytes(), np.cumsum(length + 1)
 
@@ -112,18 +112,20 @@ def grouped(a: np.ndarray, a_end: np.ndarray, b: np.ndarray, b_end: np.ndarray)
 
     The tokens cover the same bytes. Every byte where one of them ends closes one link.
     """
-    ends = np.union1d(a_end, b_end)
-    i, j = np.searchsorted(a_end, ends), np.searchsorted(b_end, ends)
-    links = a[i] << 32 | b[j]
-    common = ends[(a_end[i] == ends) & (b_end[j] == ends)]
-    of_a, of_b = np.searchsorted(a_end, common, "right"), np.searchsorted(b_end, common, "right")
-    place_a = np.arange(len(a)) + np.append(0, of_b)[np.searchsorted(common, a_end)]
-    place_b = np.arange(len(b)) + of_a[np.searchsorted(common, b_end)]
+    low = min(a_end[0], b_end[0]) if len(a) else 0
+    at_a, at_b = (np.bincount(x - low, minlength=1) for x in (a_end, b_end))
+    at_both, until_a, until_b = at_a & at_b, np.cumsum(at_a), np.cumsum(at_b)
+    before = np.cumsum(at_both) - at_both
+    ends, common = np.flatnonzero(at_a | at_b), np.flatnonzero(at_both)
+    links = a[(until_a - at_a)[ends]] << 32 | b[(until_b - at_b)[ends]]
+    of_a, of_b = until_a[common], until_b[common]
+    place_a = np.arange(len(a)) + np.append(0, of_b)[before[a_end - low]]
+    place_b = np.arange(len(b)) + of_a[before[b_end - low]]
     ids, signs = np.empty(len(a) + len(b), np.int64), np.full(len(a) + len(b), ord(","), np.uint8)
     ids[place_a], ids[place_b] = a, b
     signs[place_a[of_a - 1]], signs[place_b[of_b - 1]] = ord("|"), ord(";")
     text, until = written_out(ids, signs)
-    return links, ends, common, text, until[of_a + of_b - 1]
+    return links, ends + low, common + low, text, until[of_a + of_b - 1]
 
 
 class Rows:
