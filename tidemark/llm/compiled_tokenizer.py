@@ -36,8 +36,10 @@ HERE, BEFORE = 1, 2
 
 #: Characters of a chunk of the splitter.
 CHUNK = 256
-#: States that a merger may have; each takes a kilobyte once it is used.
-STATES = 3 << 15
+#: Bytes of texts that callers should pass at once: arrays of all their tokens are held then.
+BLOCK = 1 << 18
+#: States that a merger may have; each takes a kilobyte once it is used, and Python objects as large again.
+STATES = 1 << 15
 #: Longer tokens up to which a state knows each by itself; beyond, it only knows the token before them.
 MANY = 6
 #: Pieces still open when the merger leaves the lockstep and follows each by itself.

@@ -173,7 +173,7 @@ def short_texts(docs: DataFrame, first, second) -> DataFrame:
         from pyspark import TaskContext
 
         both, rows = coders(first.value, second.value), Rows(TaskContext.get().partitionId())
-        for batch, data, offsets in words.blocks(batches):
+        for batch, data, offsets in words.blocks(batches, block_bytes=compiled_tokenizer.BLOCK):
             ok, tokens = both.tokens(data, offsets)
             links, link_end, common, text, until = grouped(*tokens)
             counts = [np.diff(np.searchsorted(ends, offsets, "right")) for ends in (tokens[1], tokens[3], common, link_end)]

@@ -27,7 +27,7 @@ def counted(docs: DataFrame, tokenizer: str, limit: int = LIMIT) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machine = compiled_tokenizer.machine(shared.value)
-        for batch, data, offsets in words.blocks(batches):
+        for batch, data, offsets in words.blocks(batches, block_bytes=compiled_tokenizer.BLOCK):
             n = machine.counts(data, offsets)
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "n_bytes": batch.column("n_bytes"), "n_tokens": n, "over_limit": n > limit})
 
