@@ -17,6 +17,8 @@ LOG_TIME_FORMAT = "dd/MM/yyyy:HH:mm:ss Z"
 
 # Largest epoch second that is still a valid timestamp: 9999-12-31 23:59:59 UTC.
 MAX_EPOCH_SECONDS = 253402300799
+# The same for the start of year 1.
+MIN_EPOCH_SECONDS = -62135596800
 
 
 def split_fields(line: Column, sep: str) -> Column:
@@ -51,6 +53,11 @@ def epoch_in_range(seconds: Column) -> Column:
     return seconds.between(0, MAX_EPOCH_SECONDS)
 
 
+def epoch_timestamp(seconds: Column) -> Column:
+    """The timestamp of epoch seconds, also before 1970; null outside the years 1 to 9999."""
+    return F.when(seconds.between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS), F.timestamp_seconds(seconds))
+
+
 def parse_log_time(text: Column) -> Column:
     """Parse ``dd/MM/yyyy:HH:mm:ss`` strictly, as UTC; null when invalid.
 

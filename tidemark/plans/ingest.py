@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.session import run_dir
 from tidemark.sources import access_log, behavior, typed_events
@@ -24,19 +23,12 @@ def access_events(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def login_rows(spark: SparkSession, source_dir: str, key: str = "user_id") -> DataFrame:
-    """Login events with a non-null ``key`` and a usable event time, with ``ts``."""
-    events = read_table(spark, source_dir, "login_events")
-    valid = typed_events.validate_events(events, "user_id")
-    if key == "user_id":
-        return typed_events.clean(valid)
-    # Keyed by another column, the account may be missing but the key and time may not.
-    return (valid.where(F.col(key).isNotNull() & F.col("event_time").isNotNull()
-                        & F.col("event_time").between(0, 253402300799))
-            .withColumn("ts", F.timestamp_seconds("event_time")).drop("reason"))
+    """Login events with a non-null ``key`` and event time, with ``ts``."""
+    return typed_events.login_events(read_table(spark, source_dir, "login_events"), key)
 
 
 def order_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Order events with an order id and a usable event time, with ``ts``."""
+    """Order events with an order id and an event time, with ``ts``."""
     return typed_events.order_events(read_table(spark, source_dir, "order_events"))
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.parsing import epoch_timestamp
 from tidemark.functions.text import login_event_text, match_tuple_text
 from tidemark.functions.timecols import utc_date
 from tidemark.operators.live_timers import live_bursts
@@ -113,7 +114,7 @@ def login_alerts_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
     consecutive = consecutive_failures_of(logins).select(
         "user_id", "event_time", F.lit(0).alias("_b"), F.lit(1).alias("_c"))
     alerts = burst.unionByName(consecutive)
-    day = utc_date(F.timestamp_seconds("event_time"))
+    day = utc_date(epoch_timestamp(F.col("event_time")))
     return alerts.groupBy("user_id", day.alias("day")).agg(
         F.sum("_b").cast("bigint").alias("bursts"),
         F.sum("_c").cast("bigint").alias("consecutive"))

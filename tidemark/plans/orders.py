@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.parsing import epoch_timestamp
 from tidemark.functions.text import order_result_text
 from tidemark.operators.sequences import first_follower
 from tidemark.plans.ingest import order_rows
@@ -75,7 +76,7 @@ def order_outcome_counts_hourly(spark: SparkSession, source_dir: str,
                                 within: int = 900) -> DataFrame:
     """Creates, successes and timeouts per UTC hour of creation."""
     found = order_outcomes(spark, source_dir, within)
-    hour = F.timestamp_seconds(F.floor(F.col("create_time") / 3600) * 3600)
+    hour = epoch_timestamp(F.floor(F.col("create_time") / 3600) * 3600)
     return found.groupBy(hour.alias("hour_start")).agg(
         F.count(F.lit(1)).alias("creates"),
         F.count(F.when(F.col("status") == SUCCESS, 1)).alias("successes"),
@@ -116,6 +117,21 @@ def pending_orders_at_end(spark: SparkSession, source_dir: str, within: int = 90
                     (F.col("event_time") + within).alias("deadline")))
 
 
+def order_lifecycle(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per order: when each kind of event first happened, and what happened last.
+
+    Times are epoch seconds, null for kinds that the order doesn't have. Everything
+    combines before the shuffle, so an order with very many events is one small row per task.
+    """
+    kinds = {"create_time": "create", "pay_time": "pay", "cancel_time": "cancel", "refund_time": "refund"}
+    rows = order_rows(spark, source_dir).where(F.col("event_type").isin(*kinds.values()))
+    last = F.max_by(F.struct(F.col("event_type").alias("last_event"), F.col("event_time").alias("last_time")),
+                    F.struct("event_time", "event_id"))
+    return rows.groupBy("order_id").agg(
+        *[F.min(F.when(F.col("event_type") == kind, F.col("event_time"))).alias(name) for name, kind in kinds.items()],
+        last.alias("_last")).select("order_id", *kinds, "_last.*")
+
+
 def orders_paid_text(spark: SparkSession, source_dir: str, within: int = 900) -> DataFrame:
     """Paid creates as result texts: ``event_id, result``."""
     return orders_paid(spark, source_dir, within).select(
@@ -156,6 +172,13 @@ outcomes AS (
 )"""
     outcomes = matched + " SELECT order_id, event_id, create_time, status FROM outcomes"
     return {
+        "order_lifecycle": f"""WITH {ORDER_VALID_SQL}
+SELECT order_id, min(event_time) FILTER (WHERE event_type = 'create') AS create_time,
+  min(event_time) FILTER (WHERE event_type = 'pay') AS pay_time,
+  min(event_time) FILTER (WHERE event_type = 'cancel') AS cancel_time,
+  min(event_time) FILTER (WHERE event_type = 'refund') AS refund_time,
+  arg_max(event_type, (event_time, event_id)) AS last_event, max(event_time) AS last_time
+FROM order_valid WHERE event_type IN ('create', 'pay', 'cancel', 'refund') GROUP BY order_id""",
         "order_outcomes": outcomes,
         "orders_paid": outcomes + " WHERE status = 'success'",
         "orders_timed_out": outcomes + " WHERE status = 'timeOut'",
@@ -183,6 +206,7 @@ WHERE pay_time IS NULL AND create_time + 900 > (SELECT max(event_time) FROM orde
 _REFERENCE = _sql()
 
 # Reference SQL (DuckDB), one statement per job of this module.
+ORDER_LIFECYCLE_SQL = _REFERENCE["order_lifecycle"]
 ORDER_OUTCOMES_SQL = _REFERENCE["order_outcomes"]
 ORDERS_PAID_SQL = _REFERENCE["orders_paid"]
 ORDERS_TIMED_OUT_SQL = _REFERENCE["orders_timed_out"]
