@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.session import run_dir
+
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",
                 partition_by: list[str] | None = None) -> None:
@@ -15,6 +17,17 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     writer.parquet(path)
 
 
+def stored(frame: DataFrame, job: str) -> DataFrame:
+    """The frame, written below the shared folder and read back.
+
+    For rows that take long to make, such as parsed lines, and have several uses. Every
+    use sees the same rows, and a lost executor costs a re-read of the table only.
+    """
+    path = run_dir(frame.sparkSession, job)
+    write_table(frame, path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def write_text(df: DataFrame, column: str, path: str, mode: str = "overwrite") -> None:
     """Write one text record per row from a string column."""
     df.select(F.col(column).alias("value")).write.mode(mode).text(path)
