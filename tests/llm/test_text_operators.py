@@ -162,3 +162,31 @@ def test_saved_shards_are_those_asked_for(spark, docs, tmp_path):
     assert not any(r.written for r in token_shards.save(made(5), str(tmp_path / "out")).collect())
     token_shards.save(made(6), str(tmp_path / "out")).collect()
     assert stored() == {f"shard-{r.shard:08d}.bin": bytes(r.data) for r in made(6).collect()} != first
+
+
+@pytest.mark.parametrize("run", [" ", "\n", "a", "é"])
+def test_texts_of_one_endless_run_come_back_from_their_tokens(spark, run):
+    import tiktoken
+
+    text = f"before {run * 2_000_000}after"
+    rows = token_shards.sequences(spark.createDataFrame([(1, text)], "doc_id long, text string"), token_shards.vocabulary_file(), 64).collect()
+    with open(token_shards.vocabulary_file(), "rb") as file:
+        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, file)}
+    coder = tiktoken.Encoding("test", pat_str=token_shards.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    ids = np.frombuffer(b"".join(r.tokens for r in sorted(rows, key=lambda r: r.place)), np.uint16)
+    assert coder.decode(ids[:int(np.argmax(ids == 50256))].tolist()) == text
+
+
+def test_stretches_keep_the_tokens_of_ordinary_texts(spark):
+    import random
+
+    import tiktoken
+
+    with open(token_shards.vocabulary_file(), "rb") as file:
+        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, file)}
+    coder = tiktoken.Encoding("test", pat_str=token_shards.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    draw = random.Random(1)
+    text = "".join(draw.choice(["a", "don't", "  ", "\n\n", "!?", "12", "é", "\x1f", "　", "\r\n"]) + draw.choice(["", " "]) for _ in range(60_000))
+    parts = list(token_shards.stretches(text))
+    assert len(parts) > 2 and "".join(parts) == text
+    assert [i for part in parts for i in coder.encode_ordinary(part)] == coder.encode_ordinary(text)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -24,6 +25,9 @@ from tidemark.llm import tables
 
 #: How the byte-pair vocabulary's texts were split before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Characters from which a text is encoded in stretches, and where a stretch may end without changing its tokens.
+STRETCH = 1 << 14
+BOUNDARY = re.compile(r"(?<=\S)[ \n]")
 LENGTH = 2048
 PER_SHARD = 1024
 ROUNDS = 6
@@ -52,6 +56,22 @@ def permuted(index: np.ndarray, size: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
+def stretches(text: str) -> Iterator[str]:
+    """The text in stretches that are encoded by themselves.
+
+    A stretch ends before white space that follows a word. Where none comes for as long
+    again (a million spaces or letters in a row), it ends anyway: the tokenizer's search
+    for pieces fails on runs without bounds. Together the tokens always decode to the text.
+    """
+    start = 0
+    while len(text) - start > 2 * STRETCH:
+        found = BOUNDARY.search(text, start + STRETCH, start + 2 * STRETCH)
+        end = found.start() if found else start + STRETCH
+        yield text[start:end]
+        start = end
+    yield text[start:]
+
+
 def sequences(docs: DataFrame, vocabulary: str, length: int) -> DataFrame:
     """(part, place, n_tokens, tokens): packed sequences of each partition's texts.
 
@@ -84,7 +104,8 @@ def sequences(docs: DataFrame, vocabulary: str, length: int) -> DataFrame:
 
         for batch in batches:
             for text in batch.column("text"):
-                held.append(np.append(coder.encode_to_numpy(text.as_py() or "", disallowed_special=()), end).astype(kind))
+                tokens = [coder.encode_to_numpy(part, disallowed_special=()) for part in stretches(text.as_py() or "")]
+                held.append(np.concatenate([*tokens, [end]]).astype(kind))
                 n += len(held[-1])
                 if n >= 256 * length:
                     tokens = np.concatenate(held)
