@@ -111,6 +111,9 @@ def test_stream_cut_into_increments_and_restarted(spark, data_root, tmp_path, na
     got = run_feed(spark, make(state), str(feed), state, checkpoint)
     columns, expected = rows_of_duckdb(source, sql)
     assert rows_of_spark(got, columns) == expected
+    # Batches 0 and 3 have no reader left; each run keeps the state of its last two.
+    for kept in {"max", "open", "last", "fails", "groups"} & set(os.listdir(state)):
+        assert sorted(os.listdir(os.path.join(state, kept))) == [f"batch_id={i}" for i in (1, 2, 4, 5)]
 
 
 def test_ingest_stream_restarted_keeps_each_line_once(spark, data_root, tmp_path):

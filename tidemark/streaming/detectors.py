@@ -32,7 +32,7 @@ from tidemark.plans.orders import OUTCOME_COLUMNS, SUCCESS, TIMEOUT, is_create,
 from tidemark.session import run_dir
 from tidemark.sources import typed_events
 from tidemark.sources.tables import read_stream_table
-from tidemark.streaming.batches import last_batch_id, read_all, read_batch, write_batch
+from tidemark.streaming.batches import State, last_batch_id, read_all, write_batch
 
 MAX_SCHEMA = StructType([StructField("max_time", LongType())])
 LOGIN_SCHEMA = StructType([StructField("event_id", LongType()), StructField("user_id", LongType()),
@@ -62,13 +62,14 @@ class EventStream:
 
     def __init__(self, state_dir: str):
         self.state_dir = state_dir.rstrip("/")
+        self.state = State(self.state_dir)
 
     def usable(self, batch: DataFrame) -> DataFrame:
         return typed_events.login_events(batch).drop("ts")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev = read_batch(spark, f"{self.state_dir}/max", batch_id - 1, MAX_SCHEMA).first()
+        prev = self.state.read(spark, "max", batch_id - 1, MAX_SCHEMA).first()
         carried = prev[0] if prev else None
         rows = self.usable(batch).persist()
         try:
@@ -81,8 +82,8 @@ class EventStream:
                 kept.unpersist()
         finally:
             rows.unpersist()
-        write_batch(spark.createDataFrame([(new_max,)], MAX_SCHEMA), f"{self.state_dir}/max",
-                    batch_id)
+        self.state.write(spark.createDataFrame([(new_max,)], MAX_SCHEMA), "max", batch_id)
+        self.state.expire(spark, batch_id)
 
     def step(self, kept: DataFrame, batch_id: int, new_max: int | None) -> None:
         raise NotImplementedError
@@ -125,7 +126,7 @@ class ConsecutiveFailures(EventStream):
 
     def step(self, kept, batch_id, new_max):
         spark = kept.sparkSession
-        last = read_batch(spark, f"{self.state_dir}/last", batch_id - 1, LOGIN_SCHEMA)
+        last = self.state.read(spark, "last", batch_id - 1, LOGIN_SCHEMA)
         combined = last.withColumn("_new", F.lit(False)).unionByName(
             kept.select(*LOGIN_SCHEMA.fieldNames()).withColumn("_new", F.lit(True)))
         found = adjacent_pairs(combined, "user_id", is_fail(), is_fail(), self.within)
@@ -137,8 +138,7 @@ class ConsecutiveFailures(EventStream):
         # A later row pairs only with a failure less than `within` before it,
         # and later rows are no earlier than the largest time seen.
         horizon = F.lit(new_max - self.within if new_max is not None else None)
-        write_batch(latest.where(is_fail() & (F.col("event_time") > horizon)),
-                    f"{self.state_dir}/last", batch_id)
+        self.state.write(latest.where(is_fail() & (F.col("event_time") > horizon)), "last", batch_id)
 
     def results(self, spark):
         return read_all(spark, f"{self.state_dir}/emitted", LOGIN_SCHEMA).select(
@@ -166,8 +166,8 @@ class FailBursts(EventStream):
     def step(self, kept, batch_id, new_max):
         spark = kept.sparkSession
         cols = LOGIN_SCHEMA.fieldNames()
-        recent = read_batch(spark, f"{self.state_dir}/fails", batch_id - 1, FAIL_SCHEMA)
-        groups = read_batch(spark, f"{self.state_dir}/groups", batch_id - 1, GROUP_SCHEMA)
+        recent = self.state.read(spark, "fails", batch_id - 1, FAIL_SCHEMA)
+        groups = self.state.read(spark, "groups", batch_id - 1, GROUP_SCHEMA)
         fresh = kept.where(is_fail()).select(*cols)
         combined = recent.withColumnRenamed("_drain", "_kept_drain").withColumn(
             "_new", F.lit(False)).unionByName(
@@ -192,14 +192,14 @@ class FailBursts(EventStream):
                 write_batch(alerts.select("_first.*"), f"{self.state_dir}/emitted", batch_id)
                 # A burst can still grow while its drain time is not behind the
                 # largest time seen; its count only matters up to two.
-                write_batch(merged.where(F.col("_drain") >= F.lit(new_max)).select(
+                self.state.write(merged.where(F.col("_drain") >= F.lit(new_max)).select(
                     "user_id", "_drain", F.least("_n", F.lit(2)).cast("bigint").alias("_n"),
-                    "_first"), f"{self.state_dir}/groups", batch_id)
+                    "_first"), "groups", batch_id)
             finally:
                 merged.unpersist()
             since = F.lit(new_max - self.gap if new_max is not None else None)
-            write_batch(drained.where(F.col("event_time") >= since)
-                        .select(*FAIL_SCHEMA.fieldNames()), f"{self.state_dir}/fails", batch_id)
+            self.state.write(drained.where(F.col("event_time") >= since).select(*FAIL_SCHEMA.fieldNames()),
+                             "fails", batch_id)
         finally:
             drained.unpersist()
 
@@ -228,7 +228,7 @@ class OrderTimeouts(EventStream):
     def step(self, kept, batch_id, new_max):
         spark = kept.sparkSession
         cols = ORDER_SCHEMA.fieldNames()
-        pending = read_batch(spark, f"{self.state_dir}/open", batch_id - 1, ORDER_SCHEMA)
+        pending = self.state.read(spark, "open", batch_id - 1, ORDER_SCHEMA)
         combined = pending.unionByName(
             kept.where(is_create() | is_pay()).select(*cols))
         matched = first_follower(combined, "order_id", is_create(), is_pay(), self.within)
@@ -245,13 +245,12 @@ class OrderTimeouts(EventStream):
                         batch_id)
             write_batch(outcome.where(F.col("status") == TIMEOUT), f"{self.state_dir}/timed_out",
                         batch_id)
-            write_batch(decided.where(F.col("status").isNull()).select(*cols),
-                        f"{self.state_dir}/open", batch_id)
+            self.state.write(decided.where(F.col("status").isNull()).select(*cols), "open", batch_id)
         finally:
             decided.unpersist()
 
     def still_open(self, spark, last):
-        remaining = read_batch(spark, f"{self.state_dir}/open", last, ORDER_SCHEMA)
+        remaining = self.state.read(spark, "open", last, ORDER_SCHEMA)
         return remaining.select("order_id", "event_id", F.col("event_time").alias("create_time"),
                                 F.lit(TIMEOUT).alias("status")).select(*OUTCOME_COLUMNS)
 

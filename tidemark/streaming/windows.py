@@ -13,7 +13,7 @@ Each micro-batch (``foreachBatch``):
 3. emits every window the batch closed, final and once, optionally ranked to
    a top N;
 4. keeps the remaining open windows and the new largest time for the next
-   batch.
+   batch, and deletes what older batches kept.
 
 Every table a batch writes is keyed by its batch id and overwritten if the
 batch runs again, and the source offsets live in the query's checkpoint, so a
@@ -38,7 +38,7 @@ from tidemark.operators.ranking import top_n
 from tidemark.session import run_dir
 from tidemark.sources import access_log, behavior
 from tidemark.sources.tables import read_stream_table
-from tidemark.streaming.batches import last_batch_id, read_all, read_batch, write_batch
+from tidemark.streaming.batches import State, last_batch_id, read_all, write_batch
 
 MAX_SCHEMA = StructType([StructField("max_ts", TimestampType())])
 
@@ -50,6 +50,7 @@ class WindowStream:
                  delay: str | int, where: Callable[[], Column], n: int | None = None,
                  seq_col: str = "line_no"):
         self.state_dir = state_dir.rstrip("/")
+        self.state = State(self.state_dir)
         self.keys, self.size, self.slide, self.delay = keys, size, slide, delay
         self.where, self.n, self.seq_col = where, n, seq_col
         self.counts_schema = StructType(
@@ -67,14 +68,13 @@ class WindowStream:
     def process(self, events: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch of typed, accepted events."""
         spark = events.sparkSession
-        prev = read_batch(spark, f"{self.state_dir}/max", batch_id - 1, MAX_SCHEMA).first()
+        prev = self.state.read(spark, "max", batch_id - 1, MAX_SCHEMA).first()
         carried = prev[0] if prev else None
         fresh = replay_window_counts(events, self.keys, self.seq_col, "ts", self.size,
                                      self.slide, self.delay, self.where(), carried=carried)
         batch_max = events.agg(F.max("ts")).first()[0]
         new_max = max([t for t in (carried, batch_max) if t is not None], default=None)
-        open_before = read_batch(spark, f"{self.state_dir}/open", batch_id - 1,
-                                 self.counts_schema)
+        open_before = self.state.read(spark, "open", batch_id - 1, self.counts_schema)
         merged = (open_before.unionByName(fresh).groupBy("window_end", *self.keys)
                   .agg(F.sum("cnt").cast("bigint").alias("cnt")))
         if new_max is None:
@@ -86,17 +86,15 @@ class WindowStream:
         try:
             write_batch(self._ranked(merged.where("_closed").drop("_closed")), self.output_dir,
                         batch_id)
-            write_batch(merged.where(~F.col("_closed")).drop("_closed"),
-                        f"{self.state_dir}/open", batch_id)
+            self.state.write(merged.where(~F.col("_closed")).drop("_closed"), "open", batch_id)
         finally:
             merged.unpersist()
-        write_batch(spark.createDataFrame([(new_max,)], MAX_SCHEMA), f"{self.state_dir}/max",
-                    batch_id)
+        self.state.write(spark.createDataFrame([(new_max,)], MAX_SCHEMA), "max", batch_id)
+        self.state.expire(spark, batch_id)
 
     def still_open(self, spark: SparkSession, last_batch_id: int) -> DataFrame:
         """What the windows left open by the last batch come to if no more input arrives."""
-        return self._ranked(read_batch(spark, f"{self.state_dir}/open", last_batch_id,
-                                       self.counts_schema))
+        return self._ranked(self.state.read(spark, "open", last_batch_id, self.counts_schema))
 
     def results(self, spark: SparkSession) -> DataFrame:
         """Everything emitted so far."""
