@@ -7,10 +7,9 @@ row arriving after that misses the window.
 
 ``max_seen`` is a running maximum over the whole feed. Computing it with one
 unpartitioned window would put every row into one task, so the feed is cut
-into contiguous ranges of arrival numbers: each range gets its own maximum, a
-prefix maximum over those few range maxima is broadcast (its size is the
-number of ranges, a parameter), and each range finishes its own running
-maximum in parallel.
+into contiguous ranges of arrival numbers with about equally many rows: each range gets
+its own maximum, a prefix maximum over those few range maxima is broadcast (one row per
+shuffle partition), and each range finishes its own running maximum in parallel.
 """
 
 from __future__ import annotations
@@ -21,6 +20,18 @@ from pyspark.sql import functions as F
 from tidemark.functions.timecols import micros
 
 
+def in_ranges(events: DataFrame, seq_col: str, ranges: int | None = None, out_col: str = "_r") -> DataFrame:
+    """Add the number of a row's range: contiguous in ``seq_col``, about equally many rows in each.
+
+    Equal numbers share a range. The rows are written to the checkpoint folder, so that every
+    use sees the same ranges. They are read twice, once to find where to cut, and should
+    come from a table and not from unparsed text. By default there are as many ranges as
+    shuffle partitions.
+    """
+    cut = [ranges, seq_col] if ranges else [seq_col]
+    return events.repartitionByRange(*cut).withColumn(out_col, F.spark_partition_id()).checkpoint()
+
+
 def with_max_seen(events: DataFrame, seq_col: str, ts_col: str = "ts",
                   ranges: int | None = None, out_col: str = "max_seen",
                   carried=None) -> DataFrame:
@@ -28,20 +39,12 @@ def with_max_seen(events: DataFrame, seq_col: str, ts_col: str = "ts",
 
     Null for the first row. ``carried`` is the largest value seen before these
     rows (for a stream, in earlier micro-batches). Works for timestamps and
-    numbers alike.
+    numbers alike. See :func:`in_ranges` for ``ranges`` and how often the rows are read.
     """
-    spark = events.sparkSession
-    lo, hi = events.agg(F.min(seq_col), F.max(seq_col)).first()
-    dtype = events.schema[ts_col].dataType
-    before = F.lit(carried).cast(dtype)
-    if lo is None:
-        return events.withColumn(out_col, before)
-    n = ranges or max(1, spark.sparkContext.defaultParallelism * 4)
-    width = max(1, -(-(hi - lo + 1) // n))
-    rng = F.floor((F.col(seq_col) - F.lit(lo)) / F.lit(width))
-    tagged = events.withColumn("_r", rng)
+    before = F.lit(carried).cast(events.schema[ts_col].dataType)
+    tagged = in_ranges(events, seq_col, ranges)
     range_max = tagged.groupBy("_r").agg(F.max(ts_col).alias("_m"))
-    # One row per range: at most `n` rows, so a single window over them is cheap
+    # One row per range, so a single window over them is cheap
     # and the result is safe to broadcast.
     prefix = range_max.select(
         "_r", F.max("_m").over(Window.orderBy("_r").rowsBetween(Window.unboundedPreceding, -1))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.lateness import late_events, replay_window_counts
 from tidemark.plans.ingest import access_events, behavior_events_of
+from tidemark.sources.sinks import stored
 
 def is_view():
     """Item view: behaviour exactly ``pv``."""
@@ -22,28 +23,38 @@ def is_hit():
     return F.col("method") == "GET"
 
 
+def _behavior(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accepted behaviour rows, parsed once."""
+    return stored(behavior_events_of(spark, source_dir).select("line_no", "item_id", "behavior", "ts"), "replay")
+
+
+def _requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accepted requests, parsed once."""
+    return stored(access_events(spark, source_dir).select("line_no", "url", "method", "ts"), "replay")
+
+
 def item_counts_late_replay(spark: SparkSession, source_dir: str) -> DataFrame:
     """Item views per hour-long window every 5 minutes, dropping views late for a window."""
-    return replay_window_counts(behavior_events_of(spark, source_dir), ["item_id"], "line_no",
+    return replay_window_counts(_behavior(spark, source_dir), ["item_id"], "line_no",
                                 size="1 hour", slide="5 minutes", delay=0, where=is_view())
 
 
 def url_counts_late_replay(spark: SparkSession, source_dir: str) -> DataFrame:
     """GET hits per 60 s window every 5 s with 1 s of allowed disorder, dropping late hits."""
-    return replay_window_counts(access_events(spark, source_dir), ["url"], "line_no",
+    return replay_window_counts(_requests(spark, source_dir), ["url"], "line_no",
                                 size="60 seconds", slide="5 seconds", delay="1 second", where=is_hit())
 
 
 def late_behavior_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Views that missed some of their windows, with how many."""
-    found = late_events(behavior_events_of(spark, source_dir), "line_no", size="1 hour",
+    found = late_events(_behavior(spark, source_dir), "line_no", size="1 hour",
                         slide="5 minutes", delay=0, where=is_view())
     return found.select("line_no", "item_id", "ts", "max_seen", "missed_windows")
 
 
 def late_access_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """GET hits that missed some of their windows beyond 1 s of disorder, with how many."""
-    found = late_events(access_events(spark, source_dir), "line_no", size="60 seconds",
+    found = late_events(_requests(spark, source_dir), "line_no", size="60 seconds",
                         slide="5 seconds", delay="1 second", where=is_hit())
     return found.select("line_no", "url", "ts", "max_seen", "missed_windows")
 
