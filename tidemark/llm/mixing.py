@@ -128,6 +128,5 @@ def mixed(docs: DataFrame) -> DataFrame:
     """The rows of ``docs``, each as often as the mix takes it."""
     kept = tables.numbered(docs, "mixing-rows")
     size = F.coalesce(F.regexp_count("doc.text", F.lit(WORD)), F.lit(0)).cast("long")
-    taken = copies(kept.select("row", "doc.doc_id", "doc.source", size.alias("size"))).where("copies > 0").select("row", "copies")
-    return (kept.join(taken, "row").select("doc", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
-            .select("doc.*"))
+    taken = copies(kept.select("row", "doc.doc_id", "doc.source", size.alias("size"))).where("copies > 0")
+    return tables.picked(kept, taken.select("row", F.col("copies").alias("times"))).select("doc.*")

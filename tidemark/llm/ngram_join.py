@@ -61,7 +61,7 @@ def profiles(docs: DataFrame, size: int) -> DataFrame:
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "row": batch.column("row"),
                                    "n": pa.array([len(s) for s in sets], pa.int64()), "set": names.view(np.int64)})
 
-    return (docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("row"), "text")
+    return (docs.select("doc_id", "row", "text")
             .mapInArrow(run, "doc_id long, row long, n long, set long"))
 
 
@@ -111,7 +111,7 @@ def likely(docs: DataFrame, known: DataFrame, size: int, at_least: Fraction) ->
     one = known.where("n > 0").groupBy("set").agg(F.min("row").alias("row"), F.min("n").alias("n"))
     chosen = (one.join(met_by_hash(docs, size, at_least), "set")
               .where(F.col("shared") > F.floor(smallest * (down - up) / down)).select("row"))
-    return docs.select(F.xxhash64("doc_id", "text").alias("row"), "text").join(chosen, "row").select("text")
+    return tables.picked(docs.select("row", "text"), chosen.withColumn("times", F.lit(1))).select("text")
 
 
 def shared_shingles(docs: DataFrame, size: int, at_least: Fraction) -> DataFrame:
@@ -258,8 +258,14 @@ def classes(docs: DataFrame, size: int = 5, at_least: Fraction = Fraction(4, 5))
     texts have no shingles and are linked with nothing. Rows that share a
     doc_id each get their own row.
     """
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
+    return classes_of(tables.written(numbered, "ngram-texts"), size, at_least)
+
+
+def classes_of(docs: DataFrame, size: int, at_least: Fraction) -> DataFrame:
+    """:func:`classes` of a written table (row, doc_id, text) whose rows are numbered."""
     known = tables.written(profiles(docs, size), "ngram-profiles")
-    some = likely(docs.select(F.col("doc_id"), "text"), known, size, at_least)
+    some = likely(docs, known, size, at_least)
     sets = tables.written(shared_shingles(some, size, at_least).withColumn("group", F.lit(0).cast("long")), "ngram-sets")
     for order in range(ORDERS):
         met = prefixes(sets, order, at_least)
@@ -286,6 +292,6 @@ def linked_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each class of near copies: five-word shingles, similarity 0.8 or more."""
     kept = tables.numbered(docs, "ngram-rows")
-    found = classes(kept.select(F.col("row").alias("doc_id"), "doc.text"))
-    extra = found.where("doc_id != component_id").select(F.col("doc_id").alias("row"))
-    return kept.join(extra, "row", "left_anti").select("doc.*")
+    found = classes_of(kept.select("row", F.col("row").alias("doc_id"), "doc.text"), 5, Fraction(4, 5))
+    first = found.where("doc_id = component_id").select(F.col("doc_id").alias("row"), F.lit(1).alias("times"))
+    return tables.picked(kept, first).select("doc.*")

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +14,10 @@ from tidemark.session import run_dir
 from tidemark.sources.tables import table_path
 
 
+#: Row numbers that differ only in so many last bits are joined with verdicts as one pack.
+PACK_BITS = 10
+
+
 def read(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """One corpus table (``documents``, ``labels``, ...) of a source folder."""
     return spark.read.parquet(table_path(source_dir, name))
@@ -41,3 +50,39 @@ def numbered(docs: DataFrame, job: str) -> DataFrame:
     go by this number. The columns are within ``doc`` and so clash with nothing.
     """
     return written(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), job)
+
+
+def picked(rows: DataFrame, times: DataFrame) -> DataFrame:
+    """Each row as often as ``times`` (row, times) says, in its place; rows without an entry go.
+
+    ``rows`` is a written table with numbers as :func:`numbered` gives them. A verdict takes a
+    few bytes and a text thousands. So that plain texts aren't shuffled for their
+    verdicts, neighbouring rows travel together as one compressed pack, and so do their verdicts.
+    """
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        options = pa.ipc.IpcWriteOptions(compression="zstd")
+        for batch in batches:
+            of = batch.column("row").to_numpy() >> PACK_BITS
+            for a, b in pairwise([0, *(np.flatnonzero(np.diff(of)) + 1).tolist(), len(of)]):
+                if b > a:
+                    sink = pa.BufferOutputStream()
+                    with pa.ipc.new_stream(sink, batch.schema, options=options) as stream:
+                        stream.write_batch(batch.slice(a, b - a))
+                    yield pa.record_batch({"pack": of[a:a + 1], "data": pa.array([sink.getvalue().to_pybytes()], pa.binary())})
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for data, picks in zip(batch.column("data"), batch.column("picks")):
+                part = pa.ipc.open_stream(data.as_buffer()).read_next_batch()
+                named, n = (picks.values.field(k).to_numpy() for k in ("row", "times"))
+                order = np.argsort(named)
+                have = part.column("row").to_numpy()
+                at = order[np.minimum(np.searchsorted(named, have, sorter=order), len(named) - 1)]
+                taken = np.repeat(np.arange(len(have)), np.where(named[at] == have, n[at], 0))
+                if len(taken):
+                    yield part.take(pa.array(taken))
+
+    verdicts = times.groupBy(F.shiftright("row", PACK_BITS).alias("pack")).agg(
+        F.collect_list(F.struct("row", F.col("times").cast("int").alias("times"))).alias("picks"))
+    return (rows.mapInArrow(pack, "pack long, data binary").join(verdicts, "pack")
+            .select("data", "picks").mapInArrow(unpack, rows.schema))
