@@ -1,10 +1,10 @@
-"""Toxicity by class-conditional Kneser-Ney models of words' spelling.
+"""Toxicity by class-conditional Kneser-Ney models of how words begin, go on and end.
 
-Toxic and ordinary labelled texts each have a model of the next character after
-up to four others of its word. Both back off to one shared Kneser-Ney model, so
-rare expressions get evidence from what they have in common with others,
-such as a stem. Each word's two log-likelihoods are compared per character, and
-the words that speak most for the toxic class decide a text's score.
+Toxic and ordinary labelled texts each have a model of a word's next byte after
+all that precedes it in the word. Both back off to shared counts over the whole
+corpus, so a rare word gets its evidence from the longest beginning that it has
+in common with others. A text's score is the mean likelihood ratio of its words,
+toxic to ordinary: every word counts, and long texts gain nothing by their length.
 """
 
 from __future__ import annotations
@@ -18,116 +18,157 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import calibration, tables, words
 
-ORDER = 5
-BITS = 5
-DISCOUNT = 0.75
-#: Words whose evidence is averaged for a text.
-STRONGEST = 2
+#: Labelled rows that train and calibrate; of more, an even sample by hash of doc_id.
+FIT_ROWS = 200_000
 #: One labelled row in this many calibrates and doesn't train.
 CALIBRATE = 4
-LOW, HIGH = -8.0, 8.0
-
-#: Symbols of five bits: 0 ends a word, 1-26 are letters, 27 digits, 28-31 the bytes of other characters.
-#: The first byte of such a character is left out, so that an accented letter is one symbol.
-SYMBOLS = np.zeros(256, np.uint8)
-SYMBOLS[97:123] = np.arange(1, 27)
-SYMBOLS[48:58] = 27
-SYMBOLS[128:] = 28 + np.arange(128) % 4
-
-
-def spelled(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The n-gram that ends at each symbol of each word, where words start, and each text's offsets into words."""
-    kept = data < 0xC0
-    offsets = np.append(0, np.cumsum(kept))[offsets]
-    data = data[kept]
-    _, start, end, of = words.words(data, offsets, words.LETTERS)
-    length = end - start + 1
-    first = np.cumsum(length) - length
-    place = np.arange(length.sum()) - np.repeat(first, length)
-    byte = np.repeat(start, length) + place
-    last = place == np.repeat(length, length) - 1
-    symbol = SYMBOLS[words.LETTERS[data[np.minimum(byte, len(data) - 1)]]].astype(np.int32) if len(data) else np.empty(0, np.int32)
-    symbol[last] = 0
-    gram = symbol.copy()
-    for back in range(1, ORDER):
-        gram[back:] |= np.where(place[back:] >= back, symbol[:-back], 0) << (BITS * back)
-    return gram, first, of
-
-
-def counts(labelled: DataFrame) -> DataFrame:
-    """(gram, toxic, ordinary): occurrences by class in rows (text, label)."""
+#: Bytes of a word that the models tell apart; what follows in longer words counts as equally likely for both.
+DEPTH = 20
+#: Taken off every class count, so that what one word of one text shows is left to the shared counts.
+DISCOUNT = 1
+LOW, HIGH = -4.0, 8.0
+
+
+def beginnings(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For 0, 1, 2, ... symbols: which words have so many, and the name of what they begin with.
+
+    A word's end is its last symbol. Every word begins with the empty beginning, named 0.
+    """
+    low = words.LETTERS[data]
+    total = np.zeros(len(low) + 1, np.uint64)
+    np.cumsum(low * words.powers(words.BASE, len(low)), out=total[1:])
+    shift = words.powers(words.INVERSE, len(low) + 1)[start]
+    for depth in range(DEPTH + 1):
+        which = np.flatnonzero(end - start + 1 >= depth)
+        first, last = start[which], end[which]
+        name = words.mixed((total[np.minimum(first + depth, last)] - total[first]) * shift[which])
+        yield which, np.where(first + depth > last, words.mixed(name + np.uint64(1)), name)
+
+
+def kinds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, first byte and end byte of the different words of each text."""
+    names, start, end, of = words.words(data, offsets, words.LETTERS)
+    text = np.repeat(np.arange(len(of) - 1), np.diff(of))
+    _, one = np.unique(words.mixed(names + text.astype(np.uint64) * words.BASE), return_index=True)
+    return text[one], start[one], end[one]
+
+
+def class_counts(labelled: DataFrame) -> DataFrame:
+    """(name, depth, parent, toxic, ordinary): different words of each text by beginning, for rows (text, label)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in words.blocks(batches):
-            gram, first, of = spelled(data, offsets)
-            per_text = np.diff(np.append(first, len(gram))[of])
-            toxic = np.repeat(batch.column("label").to_numpy(zero_copy_only=False) == 1, per_text)
-            for own, name in ((toxic, 1), (~toxic, 0)):
-                found, n = np.unique(gram[own], return_counts=True)
-                yield pa.record_batch({"gram": found, "label": np.full(len(found), name, np.int32), "n": n})
-
-    found = labelled.select("text", "label").mapInArrow(run, "gram int, label int, n long")
-    return found.groupBy("gram").agg(F.sum(F.when(F.col("label") == 1, F.col("n")).otherwise(0)).alias("toxic"),
-                                     F.sum(F.when(F.col("label") == 0, F.col("n")).otherwise(0)).alias("ordinary"))
-
-
-def discounted(gram: np.ndarray, n: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    """Probability of each n-gram's last symbol after the others: discounted counts, and what they leave by ``lower``."""
-    context = gram >> BITS
-    names, at = np.unique(context, return_inverse=True)
-    total = np.bincount(at, n, len(names))[at]
-    kinds = np.bincount(at, n > 0, len(names))[at]
-    total = np.maximum(total, 1e-9)
-    left = np.where(kinds > 0, DISCOUNT * kinds / total, 1)
-    return np.maximum(n - DISCOUNT, 0) / total + left * lower
-
-
-def evidence(gram: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
-    """Log of toxic over ordinary probability for every possible n-gram; 0 for those never seen."""
-    shared = np.full(1 << BITS, 1 / (1 << BITS))
-    for order in range(1, ORDER + 1):
-        own, n = gram, toxic + ordinary
-        if order < ORDER:
-            longer = np.unique(gram & ((1 << BITS * (order + 1)) - 1))
-            own, n = np.unique(longer & ((1 << BITS * order) - 1), return_counts=True)
-        below = shared[np.searchsorted(suffixes, own & ((1 << BITS * (order - 1)) - 1))] if order > 1 else shared[own]
-        shared, suffixes = discounted(own, n, below), own
-    table = np.zeros(1 << BITS * ORDER, np.float16)
-    table[gram] = np.log(discounted(gram, toxic, shared) / discounted(gram, ordinary, shared))
-    return table
-
-
-def raw_scores(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """For each text, the mean evidence per symbol of its strongest words; without words the lowest score."""
-    gram, first, of = spelled(data, offsets)
-    out = np.full(len(offsets) - 1, LOW)
-    if len(first):
-        mean = np.add.reduceat(table[gram].astype(np.float32), first) / np.diff(np.append(first, len(gram)))
-        for i, (a, b) in enumerate(zip(of, of[1:])):
-            if b > a:
-                out[i] = np.sort(mean[a:b])[-STRONGEST:].mean()
+            text, start, end = kinds(data, offsets)
+            toxic = batch.column("label").to_numpy(zero_copy_only=False)[text] == 1
+            parent = np.zeros(len(text), np.uint64)
+            for depth, (which, name) in enumerate(beginnings(data, start, end)):
+                found, first, at = np.unique(name, return_index=True, return_inverse=True)
+                n = np.bincount(at, toxic[which], len(found)).astype(np.int64)
+                yield pa.record_batch({"name": found.view(np.int64), "depth": np.full(len(found), depth, np.int32),
+                                       "parent": parent[which[first]].view(np.int64),
+                                       "toxic": n, "ordinary": np.bincount(at, minlength=len(found)) - n})
+                parent[which] = name
+
+    found = labelled.select("text", "label").mapInArrow(run, "name long, depth int, parent long, toxic long, ordinary long")
+    return found.groupBy("name", "depth", "parent").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+
+
+def looked_up(names: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of each wanted name among the sorted names, and whether it is there."""
+    at = np.minimum(np.searchsorted(names, wanted), len(names) - 1)
+    return at, names[at] == wanted
+
+
+def shared_counts(docs: DataFrame, names: np.ndarray) -> np.ndarray:
+    """Different words of each text by beginning, over all documents, for the sorted ``names``."""
+    sent = docs.sparkSession.sparkContext.broadcast(names)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = np.zeros(len(sent.value), np.int64)
+        for _, data, offsets in words.blocks(batches):
+            _, start, end = kinds(data, offsets)
+            known = np.ones(len(start), bool)
+            for which, name in beginnings(data, start, end):
+                which, name = which[known[which]], name[known[which]]
+                at, there = looked_up(sent.value, name)
+                np.add.at(n, at[there], 1)
+                known[which[~there]] = False
+        found = np.flatnonzero(n)
+        yield pa.record_batch({"place": found.astype(np.int32), "n": n[found]})
+
+    summed = docs.select("text").mapInArrow(run, "place int, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
+    out = np.zeros(len(names), np.int64)
+    out[summed["place"].to_numpy()] = summed["n"].to_numpy()
     return out
 
 
-def with_scores(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+def evidence(names: np.ndarray, depth: np.ndarray, parent: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray,
+             everywhere: np.ndarray) -> np.ndarray:
+    """Log of toxic over ordinary likelihood of a word whose longest known beginning is each of the sorted ``names``."""
+    up, _ = looked_up(names, parent)
+    below = depth > 0
+    step, leave = np.zeros(len(names)), np.zeros(len(names))
+    for sign, n in ((1, toxic), (-1, ordinary)):
+        own = np.where(below, np.maximum(n - DISCOUNT, 0), 0)
+        left = 1 - np.bincount(up, own, len(names)) / np.maximum(n, 1)
+        chance = own / np.maximum(n[up], 1) + left[up] * everywhere / everywhere[up]
+        step += sign * np.where(below, np.log(chance), 0)
+        leave += sign * np.log(left)
+    for d in range(1, DEPTH + 1):
+        here = np.flatnonzero(depth == d)
+        step[here] += step[up[here]]
+    return step + leave
+
+
+def raw_scores(data: np.ndarray, offsets: np.ndarray, names: np.ndarray, value: np.ndarray) -> np.ndarray:
+    """For each text, the log of its words' mean likelihood ratio; without words the lowest score."""
+    hashes, start, end, of = words.words(data, offsets, words.LETTERS)
+    _, one, at = np.unique(hashes, return_index=True, return_inverse=True)
+    ratio, known = np.zeros(len(one)), np.ones(len(one), bool)
+    for which, name in beginnings(data, start[one], end[one]):
+        which, name = which[known[which]], name[known[which]]
+        place, there = looked_up(names, name)
+        ratio[which[there]] = value[place[there]]
+        known[which[~there]] = False
+    n = np.diff(of)
+    total = np.bincount(np.repeat(np.arange(len(n)), n), np.exp(ratio)[at], len(n))
+    return np.where(n > 0, np.log(np.maximum(total, 1e-9) / np.maximum(n, 1)), LOW)
+
+
+def fit(docs: DataFrame, labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Beginnings of words by name in ascending order, and their evidence, from ``labelled`` (text, label) and all ``docs``."""
+    seen = class_counts(labelled).where(
+        (F.col("toxic") > DISCOUNT) | (F.col("ordinary") > DISCOUNT) | (F.col("depth") == 0)).toPandas()
+    if seen.empty:
+        return np.zeros(1, np.uint64), np.zeros(1)
+    names, depth, parent, toxic, ordinary = seen.to_numpy(np.int64).T
+    order = np.argsort(names.view(np.uint64))
+    names = names.view(np.uint64)[order]
+    return names, evidence(names, depth[order], parent.view(np.uint64)[order], toxic[order], ordinary[order],
+                           shared_counts(docs, names))
+
+
+def with_scores(docs: DataFrame, labelled: DataFrame, fit_rows: int = FIT_ROWS) -> DataFrame:
     """(doc_id, score) for each row of ``docs`` (doc_id, text), learnt from ``labelled`` (doc_id, label 0 or 1).
 
-    All labelled documents are counted: three in four for the models, the others
-    to calibrate. The models' table has a fixed size, whatever the corpus. Null and empty
-    texts have the lowest evidence; without labels every text scores 0.5.
+    About ``fit_rows`` labelled documents are used at most, three in four for the
+    models and the others to calibrate; that bounds what each task holds of the models. The shared
+    counts cover all documents. Null and empty texts have the lowest evidence; without
+    labels every text scores 0.5.
     """
     one = (labelled.where("doc_id is not null and label is not null").groupBy("doc_id")
            .agg(F.round(F.avg("label")).cast("int").alias("label")))
-    known = docs.join(one, "doc_id")
+    share = min(1.0, fit_rows / max(one.count(), 1))
+    one = F.broadcast(one.where(F.pmod(F.xxhash64("doc_id", F.lit("fit")), F.lit(1 << 30)) < int(share * (1 << 30))))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower("text").alias("text"))
     apart = F.pmod(F.xxhash64("doc_id"), F.lit(CALIBRATE)) == 0
-    seen = counts(known.where(~apart)).orderBy("gram").toPandas()
-    table = docs.sparkSession.sparkContext.broadcast(
-        evidence(*(seen[c].to_numpy(np.int64) for c in ("gram", "toxic", "ordinary"))))
+    names, value = fit(docs, docs.join(one, "doc_id").where(~apart))
+    model = docs.sparkSession.sparkContext.broadcast((names, value.astype(np.float32)))
 
     def raw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in words.blocks(batches):
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "raw": raw_scores(data, offsets, table.value)})
+            yield pa.record_batch({"doc_id": batch.column("doc_id"), "raw": raw_scores(data, offsets, *model.value)})
 
-    scored = tables.written(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(raw, "doc_id long, raw double"), "toxicity")
+    scored = tables.written(docs.mapInArrow(raw, "doc_id long, raw double"), "toxicity")
     curve = calibration.fit(scored.join(one, "doc_id").where(apart), F.col("raw"), F.col("label"), LOW, HIGH)
 
     def calibrated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
