@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tidemark.llm import calibration, tables, words
 
 #: Labelled rows that train and calibrate; of more, an even sample by hash of doc_id.
-FIT_ROWS = 200_000
+FIT_ROWS = 50_000
 #: One labelled row in this many calibrates and doesn't train.
 CALIBRATE = 4
 #: Bytes of a word that the models tell apart; what follows in longer words counts as equally likely for both.
@@ -29,38 +29,51 @@ DISCOUNT = 1
 LOW, HIGH = -4.0, 8.0
 
 
-def beginnings(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For 0, 1, 2, ... symbols: which words have so many, and the name of what they begin with.
+def looked_up(names: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of each wanted name among the sorted names, and whether it is there."""
+    at = np.minimum(np.searchsorted(names, wanted), len(names) - 1)
+    return at, names[at] == wanted
+
+
+def beginnings(data: np.ndarray, start: np.ndarray, end: np.ndarray,
+               among: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For 0, 1, 2, ... symbols: which words have so many, the name of what they begin with, and its place ``among`` sorted names.
 
     A word's end is its last symbol. Every word begins with the empty beginning, named 0.
+    With ``among``, a word is left out from its first beginning on that isn't there.
     """
     low = words.LETTERS[data]
     total = np.zeros(len(low) + 1, np.uint64)
     np.cumsum(low * words.powers(words.BASE, len(low)), out=total[1:])
     shift = words.powers(words.INVERSE, len(low) + 1)[start]
+    which = place = np.arange(len(start))
     for depth in range(DEPTH + 1):
-        which = np.flatnonzero(end - start + 1 >= depth)
+        which = which[end[which] - start[which] + 1 >= depth]
         first, last = start[which], end[which]
         name = words.mixed((total[np.minimum(first + depth, last)] - total[first]) * shift[which])
-        yield which, np.where(first + depth > last, words.mixed(name + np.uint64(1)), name)
+        name = np.where(first + depth > last, words.mixed(name + np.uint64(1)), name)
+        if among is not None:
+            place, there = looked_up(among, name)
+            which, name, place = which[there], name[there], place[there]
+        yield which, name, place
 
 
-def kinds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, first byte and end byte of the different words of each text."""
+def kinds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text, hash, first byte and end byte of the different words of each text."""
     names, start, end, of = words.words(data, offsets, words.LETTERS)
     text = np.repeat(np.arange(len(of) - 1), np.diff(of))
     _, one = np.unique(words.mixed(names + text.astype(np.uint64) * words.BASE), return_index=True)
-    return text[one], start[one], end[one]
+    return text[one], names[one], start[one], end[one]
 
 
 def class_counts(labelled: DataFrame) -> DataFrame:
     """(name, depth, parent, toxic, ordinary): different words of each text by beginning, for rows (text, label)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in words.blocks(batches):
-            text, start, end = kinds(data, offsets)
+            text, _, start, end = kinds(data, offsets)
             toxic = batch.column("label").to_numpy(zero_copy_only=False)[text] == 1
             parent = np.zeros(len(text), np.uint64)
-            for depth, (which, name) in enumerate(beginnings(data, start, end)):
+            for depth, (which, name, _) in enumerate(beginnings(data, start, end)):
                 found, first, at = np.unique(name, return_index=True, return_inverse=True)
                 n = np.bincount(at, toxic[which], len(found)).astype(np.int64)
                 yield pa.record_batch({"name": found.view(np.int64), "depth": np.full(len(found), depth, np.int32),
@@ -72,12 +85,6 @@ def class_counts(labelled: DataFrame) -> DataFrame:
     return found.groupBy("name", "depth", "parent").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
 
 
-def looked_up(names: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Place of each wanted name among the sorted names, and whether it is there."""
-    at = np.minimum(np.searchsorted(names, wanted), len(names) - 1)
-    return at, names[at] == wanted
-
-
 def shared_counts(docs: DataFrame, names: np.ndarray) -> np.ndarray:
     """Different words of each text by beginning, over all documents, for the sorted ``names``."""
     sent = docs.sparkSession.sparkContext.broadcast(names)
@@ -85,17 +92,14 @@ def shared_counts(docs: DataFrame, names: np.ndarray) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = np.zeros(len(sent.value), np.int64)
         for _, data, offsets in words.blocks(batches):
-            _, start, end = kinds(data, offsets)
-            known = np.ones(len(start), bool)
-            for which, name in beginnings(data, start, end):
-                which, name = which[known[which]], name[known[which]]
-                at, there = looked_up(sent.value, name)
-                np.add.at(n, at[there], 1)
-                known[which[~there]] = False
+            _, hashes, start, end = kinds(data, offsets)
+            _, one, texts = np.unique(hashes, return_index=True, return_counts=True)
+            for which, _, place in beginnings(data, start[one], end[one], sent.value):
+                np.add.at(n, place, texts[which])
         found = np.flatnonzero(n)
         yield pa.record_batch({"place": found.astype(np.int32), "n": n[found]})
 
-    summed = docs.select("text").mapInArrow(run, "place int, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
+    summed = docs.select("text").mapInArrow(run, "place int, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
     out = np.zeros(len(names), np.int64)
     out[summed["place"].to_numpy()] = summed["n"].to_numpy()
     return out
@@ -123,12 +127,9 @@ def raw_scores(data: np.ndarray, offsets: np.ndarray, names: np.ndarray, value:
     """For each text, the log of its words' mean likelihood ratio; without words the lowest score."""
     hashes, start, end, of = words.words(data, offsets, words.LETTERS)
     _, one, at = np.unique(hashes, return_index=True, return_inverse=True)
-    ratio, known = np.zeros(len(one)), np.ones(len(one), bool)
-    for which, name in beginnings(data, start[one], end[one]):
-        which, name = which[known[which]], name[known[which]]
-        place, there = looked_up(names, name)
-        ratio[which[there]] = value[place[there]]
-        known[which[~there]] = False
+    ratio = np.zeros(len(one))
+    for which, _, place in beginnings(data, start[one], end[one], names):
+        ratio[which] = value[place]
     n = np.diff(of)
     total = np.bincount(np.repeat(np.arange(len(n)), n), np.exp(ratio)[at], len(n))
     return np.where(n > 0, np.log(np.maximum(total, 1e-9) / np.maximum(n, 1)), LOW)
@@ -137,10 +138,10 @@ def raw_scores(data: np.ndarray, offsets: np.ndarray, names: np.ndarray, value:
 def fit(docs: DataFrame, labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Beginnings of words by name in ascending order, and their evidence, from ``labelled`` (text, label) and all ``docs``."""
     seen = class_counts(labelled).where(
-        (F.col("toxic") > DISCOUNT) | (F.col("ordinary") > DISCOUNT) | (F.col("depth") == 0)).toPandas()
-    if seen.empty:
+        (F.col("toxic") > DISCOUNT) | (F.col("ordinary") > DISCOUNT) | (F.col("depth") == 0)).toArrow()
+    if not seen.num_rows:
         return np.zeros(1, np.uint64), np.zeros(1)
-    names, depth, parent, toxic, ordinary = seen.to_numpy(np.int64).T
+    names, depth, parent, toxic, ordinary = (column.to_numpy() for column in seen.columns)
     order = np.argsort(names.view(np.uint64))
     names = names.view(np.uint64)[order]
     return names, evidence(names, depth[order], parent.view(np.uint64)[order], toxic[order], ordinary[order],
