@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["behavior_lines", "access_log_lines", "login_events", "order_events"]
+TABLES = ["behavior_lines", "access_log_lines", "login_events", "order_events", "order_lines"]
 
 
 @pytest.fixture(scope="session")
@@ -73,10 +73,12 @@ LOGINS = pa.schema([("event_id", pa.int64()), ("user_id", pa.int64()), ("ip", pa
                     ("event_type", pa.string()), ("event_time", pa.int64())])
 ORDERS = pa.schema([("event_id", pa.int64()), ("order_id", pa.int64()),
                     ("event_type", pa.string()), ("event_time", pa.int64())])
+ORDER_LINES = pa.schema([(name, pa.int64()) for name in ("line_id", "order_id", "user_id", "item_id", "quantity", "unit_price")]
+                        + [("currency", pa.string())])
 
 
 def write_source(folder, behavior_lines=(), access_log_lines=(), login_events=(),
-                 order_events=()):
+                 order_events=(), order_lines=()):
     """Write small input tables; text lines get line numbers in the given order."""
     folder.mkdir(parents=True, exist_ok=True)
     def lines(rows):
@@ -87,4 +89,6 @@ def write_source(folder, behavior_lines=(), access_log_lines=(), login_events=()
                                         LOGINS), folder / "login_events.parquet")
     pq.write_table(pa.Table.from_pylist([dict(zip(ORDERS.names, r)) for r in order_events],
                                         ORDERS), folder / "order_events.parquet")
+    pq.write_table(pa.Table.from_pylist([dict(zip(ORDER_LINES.names, r)) for r in order_lines],
+                                        ORDER_LINES), folder / "order_lines.parquet")
     return str(folder)

@@ -5,7 +5,8 @@ import os
 import pytest
 
 from tests.conftest import assert_matches_sql
-from tidemark.plans import daily_report, fraud, ingest, leaderboards, logins, orders, replay, visits
+from tidemark.plans import (audience, daily_report, fraud, ingest, leaderboards, logins, order_values, orders, replay,
+                            visits)
 from tidemark.sources import access_log, behavior, typed_events
 
 CASES = {
@@ -18,7 +19,7 @@ CASES = {
     "access_log_rejects_summary": (ingest.access_log_rejects_summary,
                                    access_log.ACCESS_LOG_REJECTS_SUMMARY_SQL),
 }
-for module in (daily_report, fraud, leaderboards, logins, orders, replay, visits):
+for module in (audience, daily_report, fraud, leaderboards, logins, order_values, orders, replay, visits):
     for name in dir(module):
         if name.endswith("_SQL") and hasattr(module, name[:-4].lower()):
             job = name[:-4].lower()

@@ -30,11 +30,22 @@ ORDER_EVENTS_SCHEMA = StructType([
     StructField("event_time", LongType()),
 ])
 
+ORDER_LINES_SCHEMA = StructType([
+    StructField("line_id", LongType()),
+    StructField("order_id", LongType()),
+    StructField("user_id", LongType()),
+    StructField("item_id", LongType()),
+    StructField("quantity", LongType()),
+    StructField("unit_price", LongType()),
+    StructField("currency", StringType()),
+])
+
 SCHEMAS = {
     "behavior_lines": LINES_SCHEMA,
     "access_log_lines": LINES_SCHEMA,
     "login_events": LOGIN_EVENTS_SCHEMA,
     "order_events": ORDER_EVENTS_SCHEMA,
+    "order_lines": ORDER_LINES_SCHEMA,
 }
 
 
