@@ -22,6 +22,8 @@ from tidemark.llm.fm_index import FMIndex
 
 #: Benchmark text that one pass over the documents searches for; more takes more passes.
 PART_BYTES = 8 << 20
+#: Passes that one stage makes. Each has a Python worker of its own in every task, so more go to further stages.
+STAGE_PARTS = 4
 HITS = "struct<n_words:bigint,spans:array<struct<first:int,end:int>>,items:array<string>>"
 ARROW_HITS = pa.struct([("n_words", pa.int64()),
                         ("spans", pa.list_(pa.struct([("first", pa.int32()), ("end", pa.int32())]))),
@@ -132,12 +134,16 @@ def scan(docs: DataFrame, benchmark: DataFrame, name: str, size: int = 10) -> Da
     whole. The column has the text's number of words, the merged word spans
     that windows cover, and the sorted ids of the items whose windows occur. Null
     and empty texts have no words; such items, and an empty benchmark, match
-    nothing. The benchmark reaches the executors in parts of bounded size.
+    nothing. The benchmark reaches the executors in parts of bounded size, and
+    what is found so far is written after every few parts, so that neither memory nor workers
+    of a task grow with the benchmark.
     """
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text").distinct()
     total = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     parts = 1 + total // PART_BYTES
     for part in range(parts):
+        if part and part % STAGE_PARTS == 0:
+            docs = tables.written(docs, "benchmark_hits")
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow()
         batch = own.combine_chunks().to_batches() or [pa.RecordBatch.from_pylist([], own.schema)]
         docs = with_hits(docs, windows_of(batch[0], size), name)
