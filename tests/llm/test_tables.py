@@ -21,3 +21,19 @@ def test_rows_are_taken_as_often_as_asked(spark):
             expected[repr(r)] = r.row % 4
     assert Counter(repr(r) for r in got.collect()) == expected
     assert tables.picked(kept, times.limit(0)).count() == tables.picked(tables.written(kept.limit(0), "test"), times).count() == 0
+
+
+def test_hashes_that_a_table_has_are_never_ruled_out(spark):
+    rows = spark.range(-3000, 3000).select(F.xxhash64("id").alias("row"), "id").union(spark.sql("select cast(null as long), 1L"))
+    some = rows.where("id % 10 = 0").select("row")
+    got = tables.perhaps_in(rows, some)
+    assert got.columns == ["row", "id", "perhaps"] and got.count() == 6001
+    assert got.where("id % 10 = 0 and not perhaps").count() == 0
+    assert got.where("perhaps").count() < 620
+    assert tables.perhaps_in(rows, some.limit(0)).where("not perhaps").count() == 6001
+
+
+def test_written_tables_leave_no_setting_behind(spark):
+    before = spark.conf.get(tables.DELETE_SHUFFLES)
+    assert sorted(r.id for r in tables.written(spark.range(9).repartition(3), "test").collect()) == list(range(9))
+    assert spark.conf.get(tables.DELETE_SHUFFLES) == before

@@ -109,9 +109,10 @@ def likely(docs: DataFrame, known: DataFrame, size: int, at_least: Fraction) ->
     up, down = at_least.numerator, at_least.denominator
     smallest = F.ceil(F.col("n") * up / down)  # the size of the smallest set that can be linked
     one = known.where("n > 0").groupBy("set").agg(F.min("row").alias("row"), F.min("n").alias("n"))
-    chosen = (one.join(met_by_hash(docs, size, at_least), "set")
-              .where(F.col("shared") > F.floor(smallest * (down - up) / down)).select("row"))
-    return docs.select(F.xxhash64("doc_id", "text").alias("row"), "text").join(chosen, "row").select("text")
+    chosen = tables.written(one.join(met_by_hash(docs, size, at_least), "set")
+                            .where(F.col("shared") > F.floor(smallest * (down - up) / down)).select("row"), "ngram-likely")
+    texts = docs.select(F.xxhash64("doc_id", "text").alias("row"), "text")
+    return tables.perhaps_in(texts, chosen).where("perhaps").join(chosen, "row").select("text")
 
 
 def shared_shingles(docs: DataFrame, size: int, at_least: Fraction) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
@@ -16,6 +17,8 @@ from tidemark.sources.tables import table_path
 
 #: Row numbers that differ only in so many last bits are joined with verdicts as one pack.
 PACK_BITS = 10
+#: Rows of the table that :func:`perhaps_in` broadcasts, at most. Each has 64 marks.
+MARK_ROWS = 1 << 20
 
 
 def read(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -23,15 +26,33 @@ def read(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, name))
 
 
+#: Whether Spark deletes an execution's shuffle files once it has ended.
+DELETE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def shuffles_deleted(spark: SparkSession) -> Iterator[None]:
+    """Executions within leave no shuffle files behind; the session's own setting comes back at the end."""
+    before = spark.conf.get(DELETE_SHUFFLES)
+    spark.conf.set(DELETE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(DELETE_SHUFFLES, before)
+
+
 def written(frame: DataFrame, job: str) -> DataFrame:
     """The frame, written to the shared folder and read back.
 
     Later steps read the files, so a lost executor costs a re-read and not the
-    work that made the rows, and every use sees the same rows.
+    work that made the rows, and every use sees the same rows. The shuffles behind
+    the table are deleted with the last of its rows written, so a job of many steps
+    needs the disk of its largest step and not of all together.
     """
     spark = frame.sparkSession
     path = run_dir(spark, job)
-    frame.write.option("compression", "zstd").parquet(path)
+    with shuffles_deleted(spark):
+        frame.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
@@ -52,6 +73,22 @@ def numbered(docs: DataFrame, job: str) -> DataFrame:
     return written(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), job)
 
 
+def perhaps_in(rows: DataFrame, some: DataFrame) -> DataFrame:
+    """``rows`` (row, ...) with a column ``perhaps``, which is false only where ``some`` (row) lacks the row's hash.
+
+    Each hash of ``some`` sets one of 64 million marks, so what is broadcast has a fixed
+    largest size. Long texts that surely have no partner needn't be shuffled for a
+    join. The exact join is left to the caller; with very many hashes most
+    marks are set, and it gets most rows.
+    """
+    place = F.col("row").bitwiseAND(MARK_ROWS - 1).alias("place")
+    mark = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(row, {MARK_ROWS.bit_length() - 1}) & 63 as int))")
+    marks = some.groupBy(place).agg(F.bit_or(mark).alias("marks"))
+    perhaps = F.coalesce(F.col("marks").bitwiseAND(mark) != 0, F.lit(False))
+    return (rows.withColumn("place", place).join(F.broadcast(marks), "place", "left")
+            .withColumn("perhaps", perhaps).drop("place", "marks"))
+
+
 def picked(rows: DataFrame, times: DataFrame) -> DataFrame:
     """Each row as often as ``times`` (row, times) says, in its place; rows without an entry go.
 
