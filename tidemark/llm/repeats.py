@@ -159,8 +159,12 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
         yield pa.record_batch({"row": row[cut], "first": at[cut].astype(np.int32),
                                "n": np.diff(cut, append=len(row)).astype(np.int32)})
 
-    found = docs.join(open_runs, "row").mapInArrow(windows, sent.schema())
-    some = back.gathered(sent.gathered(found, equal, back.schema()), starts, "row long, first int, n int")
+    # Each table is written before the next shuffle starts, so texts and windows don't fill the disks together.
+    open_runs = tables.written(open_runs, "repeat-open")
+    likely = tables.perhaps_in(docs.select("row", "text"), open_runs).where("perhaps")
+    open_texts = tables.written(likely.join(open_runs, "row").select("row", "text", "runs"), "repeat-texts")
+    found = open_texts.mapInArrow(windows, sent.schema())
+    some = tables.written(back.gathered(sent.gathered(found, equal, back.schema()), starts, "row long, first int, n int"), "repeat-windows")
     return whole.union(some).distinct()
 
 
@@ -172,9 +176,8 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     in one text, but never reach from one text to the next. All are judged on the texts as they came. Null
     and short texts stay whole; a null one counts as empty.
     """
-    # Both joins of the texts have the same columns and key, so that one shuffle serves both.
     kept = docs.select(F.xxhash64("text").alias("row"), F.col("doc_id").cast("long"), "text")
-    found = repeated_windows(kept, length).groupBy("row").agg(F.collect_list(F.struct("first", "n")).alias("runs"))
+    found = tables.written(repeated_windows(kept, length).groupBy("row").agg(F.collect_list(F.struct("first", "n")).alias("runs")), "repeats")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("first", pa.int32()), ("end", pa.int32())]))
@@ -191,7 +194,10 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "kept": pa.array(rest, pa.binary()),
                                    "spans": pa.array(spans, kind), "n_bytes": np.diff(offsets)})
 
-    return (kept.join(found, "row", "left")
+    marked = tables.perhaps_in(kept, found)
+    cut_up = marked.where("perhaps").join(found, "row", "left").select("doc_id", "text", "runs")
+    whole = marked.where("not perhaps").select("doc_id", "text", F.lit(None).cast(found.schema["runs"].dataType).alias("runs"))
+    return (cut_up.union(whole)
             .mapInArrow(cut, "doc_id long, kept binary, spans array<struct<first:int,end:int>>, n_bytes long"))
 
 
