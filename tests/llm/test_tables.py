@@ -33,6 +33,16 @@ def test_hashes_that_a_table_has_are_never_ruled_out(spark):
     assert tables.perhaps_in(rows, some.limit(0)).where("not perhaps").count() == 6001
 
 
+def test_rows_that_are_not_named_stay(spark, monkeypatch):
+    monkeypatch.setattr(tables, "MARK_ROWS", 16)  # so few marks that many rows are only perhaps named
+    rows = tables.numbered(spark.range(6000).repartition(3), "test")
+    gone = rows.where("doc.id % 7 = 0").select("row")
+    got = tables.without(rows, gone)
+    assert got.schema.names == rows.schema.names
+    assert sorted(r.id for r in got.select("doc.id").collect()) == [i for i in range(6000) if i % 7]
+    assert tables.without(rows, gone.limit(0)).count() == 6000
+
+
 def test_written_tables_leave_no_setting_behind(spark):
     before = spark.conf.get(tables.DELETE_SHUFFLES)
     assert sorted(r.id for r in tables.written(spark.range(9).repartition(3), "test").collect()) == list(range(9))

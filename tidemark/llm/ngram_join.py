@@ -288,5 +288,5 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each class of near copies: five-word shingles, similarity 0.8 or more."""
     kept = tables.numbered(docs, "ngram-rows")
     found = classes(kept.select(F.col("row").alias("doc_id"), "doc.text"))
-    first = found.where("doc_id = component_id").select(F.col("doc_id").alias("row"), F.lit(1).alias("times"))
-    return tables.picked(kept, first).select("doc.*")
+    others = tables.written(found.where("doc_id != component_id").select(F.col("doc_id").alias("row")), "ngram-copies")
+    return tables.without(kept, others).select("doc.*")

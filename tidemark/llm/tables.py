@@ -74,21 +74,28 @@ def numbered(docs: DataFrame, job: str) -> DataFrame:
 
 
 def perhaps_in(rows: DataFrame, some: DataFrame) -> DataFrame:
-    """``rows`` (row, ...) with a column ``perhaps``, which is false only where ``some`` (row) lacks the row's hash.
+    """``rows`` (row, ...) with a column ``perhaps``, which is false only where ``some`` (row) lacks the row's number.
 
-    Each hash of ``some`` sets one of 64 million marks, so what is broadcast has a fixed
+    Each number of ``some`` sets one of 64 million marks, so what is broadcast has a fixed
     largest size. Long texts that surely have no partner needn't be shuffled for a
-    join. The exact join is left to the caller; with very many hashes most
+    join. The exact join is left to the caller; with very many numbers most
     marks are set, and it gets most rows.
     """
-    place = F.col("row").bitwiseAND(MARK_ROWS - 1).alias("place")
-    mark = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(row, {MARK_ROWS.bit_length() - 1}) & 63 as int))")
+    place = F.xxhash64("row").bitwiseAND(MARK_ROWS - 1).alias("place")
+    mark = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(xxhash64(row), {MARK_ROWS.bit_length() - 1}) & 63 as int))")
     marks = some.groupBy(place).agg(F.bit_or(mark).alias("marks"))
     perhaps = F.coalesce(F.col("marks").bitwiseAND(mark) != 0, F.lit(False))
     return (rows.withColumn("place", place).join(F.broadcast(marks), "place", "left")
             .withColumn("perhaps", perhaps).drop("place", "marks"))
 
 
+def without(rows: DataFrame, gone: DataFrame) -> DataFrame:
+    """``rows`` (row, ...) but for those that ``gone`` (row) names. Rows that surely stay aren't shuffled."""
+    marked = perhaps_in(rows, gone)
+    return (marked.where("not perhaps").union(marked.where("perhaps").join(gone, "row", "left_anti"))
+            .select(*rows.columns))
+
+
 def picked(rows: DataFrame, times: DataFrame) -> DataFrame:
     """Each row as often as ``times`` (row, times) says, in its place; rows without an entry go.
 
