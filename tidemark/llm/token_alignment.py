@@ -236,7 +236,8 @@ def fragment_of(row: int, doc_id: int | None, chunk: int, ok: bool, tokens: tupl
 
 def joined(left: dict, right: dict) -> dict:
     """The fragment of two neighbouring ones."""
-    ok, out = left["ok"] and right["ok"], dict(left)
+    ok = left["ok"] and right["ok"]
+    out = left | {name: list(left[name]) for name in ("groups", "links")}  # closed() adds to these lists
     between = [np.concatenate(x) for x in zip(left["tail"] if left["closed"] else left["head"], right["head"])]
     if left["closed"] and right["closed"]:
         closed(out, between)
