@@ -43,6 +43,18 @@ def test_linked_compares_members_that_leaders_leave_open():
     assert len(pairs) == 7
 
 
+def test_linked_compares_many_sets_that_are_almost_linked_at_once(monkeypatch):
+    # Invented copies of one set, each with another tenth replaced: all are close and none are linked.
+    sets = [np.arange(400, dtype=np.uint64) for _ in range(300)]
+    for i, s in enumerate(sets):
+        s[(i * 7 + np.arange(40)) % 400] = 1000 + 40 * i + np.arange(40)
+    passes = []
+    searched = np.searchsorted
+    monkeypatch.setattr(np, "searchsorted", lambda *a, **k: passes.append(1) or searched(*a, **k))
+    assert ngram_join.linked(list(range(300)), [400] * 300, sets, Fraction(9, 10)) == []
+    assert len(passes) <= 300  # not one for each of 44,850 pairs
+
+
 def test_one_of_each_keeps_columns_and_rows_without_words(spark, docs):
     kept = ngram_join.one_of_each(docs.withColumn("row", docs.doc_id))
     assert kept.columns == [*docs.columns, "row"]

@@ -184,48 +184,64 @@ def prefixes(sets: DataFrame, order: int, at_least: Fraction) -> DataFrame:
 
 
 def linked(names: list[int], sizes: list[int], sets: list[np.ndarray], at_least: Fraction) -> list[tuple[int, int]]:
-    """Pairs that connect exactly the sets that chains of links connect.
+    """Pairs that connect exactly the sets that chains of links connect; ``sizes`` ascend.
 
     Every set is compared with the leaders of stars, whose members are linked
     to their leader, and with a member only where the distances allow a link
-    that isn't implied yet.
+    that isn't implied yet. One pass over the leaders' shingles gives the sizes of
+    all their intersections with a set.
     """
     up, down = at_least.numerator, at_least.denominator
     far = 1 - up / down
     root = list(range(len(names)))
     stars: list[tuple[int, list[tuple[float, int]]]] = []
     pairs = []
+    known, place = np.unique(np.concatenate(sets), return_inverse=True)
+    own = np.split(place, np.cumsum([*map(len, sets)])[:-1])
+    inside = np.zeros(len(known), np.int32)
+    # The stars' leaders: their shingles one after another, where each begins, their sizes, and their farthest members' distances.
+    led, start = np.empty(len(place), np.int64), np.zeros(len(sets) + 1, np.int64)
+    size, reach = np.zeros(len(sets), np.int64), np.full(len(sets), -1.0)
 
     def top(x: int) -> int:
         while root[x] != x:
             root[x] = x = root[root[x]]
         return x
 
-    def compare(x: int, y: int) -> tuple[bool, float]:
-        small, large = (x, y) if len(sets[x]) <= len(sets[y]) else (y, x)
-        at = np.searchsorted(sets[large], sets[small])
-        at[at == len(sets[large])] = 0
-        both = int((sets[large][at] == sets[small]).sum()) if len(sets[small]) else 0
-        either = sizes[x] + sizes[y] - both
+    def compare(x: int, both: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether x is linked with sets of these sizes and intersections, and their distances."""
+        either = sizes[x] + other - both
         return down * both >= up * either, 1 - both / either
 
     for x in range(len(names)):
-        home = None
-        for leader, members in stars:
-            if min(sizes[x], sizes[leader]) < (1 - 2 * far) * max(sizes[x], sizes[leader]) - 1:
-                continue
-            close, distance = compare(x, leader)
-            if close:
-                home = home or (distance, members)
-            elif top(x) != top(leader):
-                close = any(compare(x, y)[0] for d, y in members if abs(distance - d) <= far + 1e-9)
-            if close and top(x) != top(leader):
-                root[top(x)] = top(leader)
-                pairs.append((names[x], names[leader]))
+        if not len(own[x]):
+            continue
+        inside[own[x]] = 1
+        home, n = None, len(stars)
+        # A star whose leader is smaller has no member that could be linked with x.
+        low = int(np.searchsorted(size[:n], (1 - 2 * far) * sizes[x] - 1))
+        if low < n:
+            both = np.add.reduceat(np.take(inside, led[start[low]:start[n]], mode="clip"), start[low:n] - start[low], dtype=np.int32)
+            links, distances = compare(x, both, size[low:n])
+            for i in np.flatnonzero(links | (distances <= reach[low:n] + far + 1e-9)).tolist():
+                leader, members = stars[low + i]
+                close, distance = links[i], distances[i]
+                if close:
+                    home = home or (distance, low + i)
+                elif top(x) != top(leader):
+                    close = any(compare(x, inside[own[y]].sum(), sizes[y])[0] for d, y in members if abs(distance - d) <= far + 1e-9)
+                if close and top(x) != top(leader):
+                    root[top(x)] = top(leader)
+                    pairs.append((names[x], names[leader]))
         if home:
-            home[1].append((home[0], x))
+            distance, star = home
+            stars[star][1].append((distance, x))
+            reach[star] = max(reach[star], distance)
         else:
             stars.append((x, []))
+            size[n], start[n + 1] = sizes[x], start[n] + len(own[x])
+            led[start[n]:start[n + 1]] = own[x]
+        inside[own[x]] = 0
     return pairs
 
 
@@ -241,7 +257,7 @@ def links(sets: DataFrame, at_least: Fraction) -> DataFrame:
 
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by([("n", "ascending"), ("set", "ascending")])
-        values = [np.sort(np.frombuffer(x, np.uint64)) for x in table.column("shingles").to_pylist()]
+        values = [np.frombuffer(x, np.uint64) for x in table.column("shingles").to_pylist()]
         pairs = linked(table.column("set").to_pylist(), table.column("n").to_pylist(), values, at_least)
         return pa.table({"a": pa.array([p[0] for p in pairs], pa.int64()), "b": pa.array([p[1] for p in pairs], pa.int64())})
 
