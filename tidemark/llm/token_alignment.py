@@ -30,7 +30,7 @@ CHUNK = 1 << 16
 #: Neighbouring fragments that one task joins.
 FAN = 8
 #: Bytes of text whose links are written as one row.
-ROW_BYTES = 4 << 20
+ROW_BYTES = 2 << 20
 
 TOKENS = ("a", "a_end", "b", "b_end")
 DONE = "doc_id long, n_a long, n_b long, n_groups long, groups string, links array<long>"
@@ -142,7 +142,7 @@ class Rows:
         placed = np.sort(doc << 32 | link)
         link = placed & 0xFFFFFFFF
         once = link[np.diff(placed, prepend=-1) != 0]
-        self.held.append((docs, pairs, link, np.bincount(once, minlength=len(pairs))))
+        self.held.append((docs, pairs, link.astype(np.uint32), np.bincount(once, minlength=len(pairs))))
         self.size += size
         if self.size >= ROW_BYTES:
             yield self.row()
