@@ -128,6 +128,8 @@ def merge_window_counts(spark: SparkSession, source_path: str, results_root: str
     def changed(spark_, new_rows, run):
         delta = window_counts(parse(new_rows), key, size=size, slide=slide, where=where()) \
             .withColumn("day", window_day(F.col("window_end")))
+        if not is_directory(spark_, table.data_dir):
+            return delta.select("window_end", key, "cnt", "day")
         days = [r[0] for r in delta.select("day").distinct().collect()]
         key_type = delta.schema[key].dataType
         schema = StructType([StructField("window_end", delta.schema["window_end"].dataType),
