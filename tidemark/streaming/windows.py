@@ -75,8 +75,8 @@ class WindowStream:
         batch_max = events.agg(F.max("ts")).first()[0]
         new_max = max([t for t in (carried, batch_max) if t is not None], default=None)
         open_before = self.state.read(spark, "open", batch_id - 1, self.counts_schema)
-        merged = (open_before.unionByName(fresh).groupBy("window_end", *self.keys)
-                  .agg(F.sum("cnt").cast("bigint").alias("cnt")))
+        merged = fresh if prev is None else (
+            open_before.unionByName(fresh).groupBy("window_end", *self.keys).agg(F.sum("cnt").cast("bigint").alias("cnt")))
         if new_max is None:
             closed_flag = F.lit(False)
         else:
