@@ -23,6 +23,7 @@ from tidemark.operators.windows import window_counts
 from tidemark.plans.ingest import behavior_events_of
 from tidemark.plans.replay import is_view
 from tidemark.session import run_dir
+from tidemark.sources.sinks import stored
 from tidemark.sources.tables import is_directory
 
 COLUMNS = ["day", "window_end", "rank", "item_id", "cnt"]
@@ -43,7 +44,7 @@ def hot_items_for_days(events: DataFrame, first: dt.date, last: dt.date, size: s
 def backfill_hot_items(spark: SparkSession, source_dir: str, results_path: str,
                        first: dt.date, last: dt.date) -> DataFrame:
     """Replace the given days of the results table; return the table's rows for them."""
-    rows = hot_items_for_days(behavior_events_of(spark, source_dir), first, last)
+    rows = stored(hot_items_for_days(behavior_events_of(spark, source_dir), first, last), "backfill")
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(results_path))
     if not is_directory(spark, results_path):
