@@ -1,5 +1,8 @@
 """Full ranking when one group spans several partitions."""
 
+import contextlib
+import io
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -25,3 +28,10 @@ def test_full_rank_matches_plain_numbering_across_partitions(spark):
     expected = {tuple(r) for r in counts.select(
         "g", F.row_number().over(w).alias("rank"), "k", "cnt").collect()}
     assert got == expected
+
+
+def test_written_places_are_not_sorted_again(spark):
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        full_rank(spark.range(9).selectExpr("1 AS g", "id AS k", "1 AS cnt"), "g", "k").explain()
+    assert "row_number" not in text.getvalue()

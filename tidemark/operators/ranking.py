@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.sources.sinks import stored
+
 
 def _list(cols: str | Sequence[str]) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
@@ -37,24 +39,21 @@ def full_rank(counts: DataFrame, group: str | Sequence[str], key: str | Sequence
     """Rank every row of each group by count descending, then key ascending.
 
     A group can hold very many keys, and most of them may share one count, so
-    no single task numbers a whole group. The rows are range-partitioned in
-    rank order, which splits a large group over several partitions, and each
-    partition's piece of a group is numbered on its own. A small table with
-    the size of every (partition, group) piece then gives each piece the
-    number of rows of its group in earlier partitions. Its size grows with
-    the number of groups and partitions, not with the rows. The partitioned
-    rows are checkpointed so that both uses see the same split.
+    no single task numbers a whole group. The rows are range-partitioned and sorted
+    in rank order, which splits a large group over several partitions, and written
+    with their place in their partition. A small table with the first place and
+    size of every (partition, group) piece then tells how many rows of its group
+    come before each piece. Its size grows with the number of groups and
+    partitions, not with the rows.
     """
     group, key = _list(group), _list(key)
     order = [F.col(count_col).desc()] + [F.col(k).asc() for k in key]
-    ranged = counts.repartitionByRange(*[F.col(g).asc() for g in group], *order)
-    pieces = ranged.withColumn("_part", F.spark_partition_id()).checkpoint()
-    sizes = pieces.groupBy("_part", *group).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn("_before", F.coalesce(F.sum("_n").over(
-        Window.partitionBy(*group).orderBy("_part")
-        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    numbered = pieces.withColumn(
-        "_within", F.row_number().over(Window.partitionBy("_part", *group).orderBy(*order)))
-    joined = numbered.join(offsets.select("_part", *group, "_before"), ["_part", *group])
-    return joined.select(*group, (F.col("_before") + F.col("_within")).cast("int").alias(rank_name),
-                         *key, count_col)
+    by_rank = [F.col(g).asc() for g in group] + order
+    placed = (counts.repartitionByRange(*by_rank).sortWithinPartitions(*by_rank)
+              .select(*group, *key, count_col, F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_id")))
+    pieces = stored(placed, "ranks")
+    sizes = pieces.groupBy("_part", *group).agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = F.coalesce(F.sum("_n").over(Window.partitionBy(*group).orderBy("_part")
+                                         .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    joined = pieces.join(sizes.select("_part", *group, (before - F.col("_first") + 1).alias("_shift")), ["_part", *group])
+    return joined.select(*group, (F.col("_id") + F.col("_shift")).cast("int").alias(rank_name), *key, count_col)
