@@ -2,11 +2,12 @@
 
 import pytest
 
-from tidemark.plans import leaderboards
+from tidemark.plans import leaderboards, replay
 
 #: Jobs, and how often they shuffle rows of single windows.
 SHUFFLES = [
     (leaderboards.behavior_counts_per_window, 1),
+    (replay.item_counts_late_replay, 0),
 ]
 
 

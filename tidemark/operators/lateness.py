@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.timecols import micros
+from tidemark.operators.windows import over_windows
 
 
 def in_ranges(events: DataFrame, seq_col: str, ranges: int | None = None, out_col: str = "_r") -> DataFrame:
@@ -81,16 +82,12 @@ def replay_window_counts(events: DataFrame, keys: list[str], seq_col: str, ts: s
         seen = seen.where(where)
     pane, k = _window_bounds(F.col(ts), size_us, slide_us)
     cut = F.unix_micros(F.col("max_seen")) - F.lit(delay_us)
-    first_open = F.greatest((pane + 1) * F.lit(slide_us),
-                            (F.floor(cut / F.lit(slide_us)) + 1) * F.lit(slide_us))
-    start = F.coalesce(first_open, (pane + 1) * F.lit(slide_us))
+    start = F.greatest(pane + 1, F.floor(cut / F.lit(slide_us)) + 1)  # without a largest time so far: the first one
     grouped = seen.groupBy(*keys, pane.alias("_pane"), start.alias("_start")).agg(
         F.count(F.lit(1)).alias("_c"))
-    last = (F.col("_pane") + F.lit(k)) * F.lit(slide_us)
-    fanned = grouped.where(F.col("_start") <= last).select(
-        *keys, "_c", F.explode(F.sequence("_start", last, F.lit(slide_us))).alias("_end"))
-    counted = fanned.groupBy("_end", *keys).agg(F.sum("_c").cast("bigint").alias(count_name))
-    return counted.select(F.timestamp_micros("_end").alias("window_end"), *keys, count_name)
+    counted = over_windows(grouped, keys, F.col("_start"), F.col("_pane") + F.lit(k))
+    return counted.select(F.timestamp_micros(F.col("_end") * F.lit(slide_us)).alias("window_end"), *keys,
+                          F.col("_c").alias(count_name))
 
 
 def late_events(events: DataFrame, seq_col: str, ts: str = "ts", size: str = "1 hour",
