@@ -8,6 +8,7 @@ from tidemark.plans import leaderboards, replay
 SHUFFLES = [
     (leaderboards.behavior_counts_per_window, 1),
     (replay.item_counts_late_replay, 0),
+    (leaderboards.hot_items_per_category, 1),
 ]
 
 
