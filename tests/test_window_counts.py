@@ -9,6 +9,7 @@ SHUFFLES = [
     (leaderboards.behavior_counts_per_window, 1),
     (replay.item_counts_late_replay, 0),
     (leaderboards.hot_items_per_category, 1),
+    (leaderboards.heavy_viewers, 1),
 ]
 
 
