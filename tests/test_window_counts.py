@@ -10,6 +10,7 @@ SHUFFLES = [
     (replay.item_counts_late_replay, 0),
     (leaderboards.hot_items_per_category, 1),
     (leaderboards.heavy_viewers, 1),
+    (leaderboards.item_view_counts, 0),
 ]
 
 
