@@ -1,7 +1,9 @@
 """Verdicts applied to rows in compressed packs."""
 
 from collections import Counter
+from urllib.parse import unquote, urlparse
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tidemark.llm import tables
@@ -47,3 +49,10 @@ def test_written_tables_leave_no_setting_behind(spark):
     before = spark.conf.get(tables.DELETE_SHUFFLES)
     assert sorted(r.id for r in tables.written(spark.range(9).repartition(3), "test").collect()) == list(range(9))
     assert spark.conf.get(tables.DELETE_SHUFFLES) == before
+
+
+def test_large_rows_are_read_a_few_at_a_time(spark):
+    rows = spark.range(12).coalesce(1).select("id", F.expr("transform(sequence(1, 50000), i -> xxhash64(id, i))").alias("made_up"))
+    (whole,), (cut,) = (tables.written(rows, "test", size).inputFiles() for size in (None, 1 << 20))
+    groups = [pq.ParquetFile(unquote(urlparse(path).path)).num_row_groups for path in (whole, cut)]
+    assert groups[0] == 1 and groups[1] > 3

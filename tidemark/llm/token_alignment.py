@@ -31,6 +31,8 @@ CHUNK = 1 << 16
 FAN = 8
 #: Bytes of text whose links are written as one row.
 ROW_BYTES = 2 << 20
+#: Bytes of such rows that a reader holds at once.
+GROUP_BYTES = 8 << 20
 
 TOKENS = ("a", "a_end", "b", "b_end")
 DONE = "doc_id long, n_a long, n_b long, n_groups long, groups string, links array<long>"
@@ -363,7 +365,7 @@ def aligned(docs: DataFrame, first: str, second: str, chunk: int = CHUNK) -> Dat
     spaced = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), text.alias("text"))
     large = F.octet_length("text") > chunk
     rows = short_texts(spaced.where(~large).drop("row"), a, b).union(long_texts(spaced.where(large), a, b, chunk))
-    return scored(tables.written(rows, "token-links"))
+    return scored(tables.written(rows, "token-links", GROUP_BYTES))
 
 
 def aligned_documents(spark: SparkSession, source_dir: str) -> DataFrame:
