@@ -25,6 +25,19 @@ def test_rows_are_taken_as_often_as_asked(spark):
     assert tables.picked(kept, times.limit(0)).count() == tables.picked(tables.written(kept.limit(0), "test"), times).count() == 0
 
 
+def test_texts_stay_in_place_while_their_verdicts_are_small(spark):
+    kept = tables.numbered(spark.range(50000).select("id", F.sha2(F.col("id").cast("string"), 256).alias("text")), "test")
+    times = kept.select("row", F.expr("cast(pmod(xxhash64(row), 3) as int)").alias("times"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    try:
+        got = tables.picked(kept, times)
+        assert "Exchange hashpartitioning" not in got._jdf.queryExecution().executedPlan().toString()
+        assert got.count() == times.agg(F.sum("times")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_hashes_that_a_table_has_are_never_ruled_out(spark):
     rows = spark.range(-3000, 3000).select(F.xxhash64("id").alias("row"), "id").union(spark.sql("select cast(null as long), 1L"))
     some = rows.where("id % 10 = 0").select("row")
