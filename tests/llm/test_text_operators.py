@@ -7,9 +7,10 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.texts import DOCS, documents, lower
-from tidemark.llm import decontaminate, licenses, ngram_join, token_shards
+from tidemark.llm import decontaminate, licenses, ngram_join, tables, token_shards
 
 
 @pytest.fixture(scope="module")
@@ -202,3 +203,18 @@ def test_stretches_keep_the_tokens_of_ordinary_texts(spark):
     parts = list(token_shards.stretches(text))
     assert len(parts) > 2 and "".join(parts) == text
     assert [i for part in parts for i in coder.encode_ordinary(part)] == coder.encode_ordinary(text)
+
+
+def test_texts_with_likely_partners_are_selected_without_a_shuffle(spark):
+    docs = spark.range(60).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.transform(
+        F.sequence(F.lit(1), F.lit(40)), lambda i: F.when(F.col("id") < 30, i).otherwise(F.xxhash64("id", i)).cast("string")),
+        F.col("id").cast("string")).alias("text"))
+    known = tables.written(ngram_join.profiles(docs, 3), "test")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = ngram_join.likely(docs, known, 3, Fraction(9, 10))
+        assert "SortMergeJoin" not in got._jdf.queryExecution().executedPlan().toString()
+        assert {r.text for r in docs.where("doc_id < 30").collect()} <= {r.text for r in got.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

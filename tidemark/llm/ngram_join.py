@@ -105,14 +105,18 @@ def met_by_hash(docs: DataFrame, size: int, at_least: Fraction) -> DataFrame:
 
 
 def likely(docs: DataFrame, known: DataFrame, size: int, at_least: Fraction) -> DataFrame:
-    """One text of each set that meets enough others under the order of hashes."""
+    """One text of each set that meets enough others under the order of hashes.
+
+    A few more texts may come along. They have no partner, so the next step drops them, which
+    costs less than a join that would shuffle all the chosen texts to keep them out.
+    """
     up, down = at_least.numerator, at_least.denominator
     smallest = F.ceil(F.col("n") * up / down)  # the size of the smallest set that can be linked
     one = known.where("n > 0").groupBy("set").agg(F.min("row").alias("row"), F.min("n").alias("n"))
     chosen = tables.written(one.join(met_by_hash(docs, size, at_least), "set")
                             .where(F.col("shared") > F.floor(smallest * (down - up) / down)).select("row"), "ngram-likely")
     texts = docs.select(F.xxhash64("doc_id", "text").alias("row"), "text")
-    return tables.perhaps_in(texts, chosen).where("perhaps").join(chosen, "row").select("text")
+    return tables.perhaps_in(texts, chosen).where("perhaps").select("text")
 
 
 def shared_shingles(docs: DataFrame, size: int, at_least: Fraction) -> DataFrame:
