@@ -95,3 +95,13 @@ def test_fragments_join_in_any_order_wherever_they_are_cut():
         x, y, z = np.sort(rng.integers(0, 401, 3))
         p, q, r, s = part(0, x), part(x, y), part(y, z), part(z, 400)
         assert said(join(join(join(p, q), r), s)) == said(join(p, join(q, join(r, s)))) == said(join(join(p, q), join(r, s))) == whole
+
+
+def test_long_texts_need_one_python_worker_per_task(spark, capsys):
+    docs = spark.createDataFrame([(0, 7, " one two three four")], "row long, doc_id long, text string")
+    with open(A, encoding="utf-8") as first, open(B, "rb") as second:
+        coders = [spark.sparkContext.broadcast(file.read()) for file in (first, second)]
+    made = token_alignment.long_texts(docs, *coders, 4)
+    capsys.readouterr()
+    made.explain()
+    assert capsys.readouterr().out.count("InArrow") == 1

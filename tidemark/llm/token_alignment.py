@@ -310,9 +310,13 @@ def long_texts(docs: DataFrame, first, second, size: int) -> DataFrame:
 
     found = tables.written(chunked(docs, size).repartition("row", "chunk").mapInArrow(run, FRAGMENT), "token-fragments")
     most = found.agg(F.coalesce(F.max("chunk"), F.lit(0))).first()[0]
-    while most:
-        found = found.groupBy("row", F.floor(F.col("chunk") / FAN).alias("next")).applyInArrow(join, FRAGMENT)
-        most //= FAN
+    if most:
+        while most:
+            found = found.groupBy("row", F.floor(F.col("chunk") / FAN).alias("next")).applyInArrow(join, FRAGMENT)
+            most //= FAN
+        # A task that joined and finished would need two Python workers. Both stay for later
+        # tasks, so in the end twice as many workers would hold the tokenizers.
+        found = tables.written(found, "token-fragments")
     return found.mapInArrow(finish, ROW)
 
 
