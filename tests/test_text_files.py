@@ -30,6 +30,18 @@ def test_numbers_have_no_gaps_when_files_are_cut(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+def test_numbering_shuffles_no_lines(spark, tmp_path, capsys):
+    folder = write(tmp_path / "text", {"a.txt": "x\ny\n"})
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        numbered_lines(spark, folder).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_jobs_run_on_landed_lines(spark, tmp_path):
     folder = write(tmp_path / "text", {"1": "1,2,3,pv,10\r\nbad\n", "2": "4,5,6,buy,20\n"})
     land_text(spark, folder, str(tmp_path / "tables"), "behavior_lines")

@@ -32,7 +32,8 @@ def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     name = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))  # Spark gives paths with %20 for a space
     before = F.sum("n").over(Window.orderBy(name, "block").rowsBetween(Window.unboundedPreceding, -1))
     start = blocks.select("file", "block", (F.coalesce(before, F.lit(0)) - F.col("first_id") + 1).alias("shift"))
-    return lines.join(start, ["file", "block"]).select((F.col("id") + F.col("shift")).alias("line_no"), "line")
+    # One row per block goes to the lines. Sent to the blocks, all lines of a block would end up in one task.
+    return lines.join(F.broadcast(start), ["file", "block"]).select((F.col("id") + F.col("shift")).alias("line_no"), "line")
 
 
 def land_text(spark: SparkSession, folder: str, target_dir: str, table: str) -> None:
