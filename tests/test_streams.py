@@ -5,6 +5,8 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
+from pyspark.sql import functions as F
+
 from tests.conftest import assert_matches_sql, rows_of_duckdb, rows_of_spark
 from tidemark.sources import access_log, behavior, typed_events
 from tidemark.streaming import detectors, windows
@@ -116,6 +118,20 @@ def test_stream_cut_into_increments_and_restarted(spark, data_root, tmp_path, na
         assert sorted(os.listdir(os.path.join(state, kept))) == [f"batch_id={i}" for i in (1, 2, 4, 5)]
 
 
+def test_rows_of_a_batch_are_parsed_once(spark, tmp_path):
+    parsed = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def item(number):
+        parsed.add(1)
+        return number % 7
+
+    events = spark.range(100).select(item("id").alias("item_id"), F.col("id").alias("line_no"), F.lit("pv").alias("behavior"),
+                                     F.timestamp_seconds("id").alias("ts"))
+    windows.item_view_job(str(tmp_path / "state")).process(events, 0)
+    assert parsed.value == 100
+
+
 def test_ingest_stream_restarted_keeps_each_line_once(spark, data_root, tmp_path):
     source = source_of(data_root, "odd")
     feed = tmp_path / "feed"

@@ -7,7 +7,8 @@ micro-batches, with the same arrival-order replay as the batch jobs.
 
 Each micro-batch (``foreachBatch``):
 
-1. reads the largest event time of all earlier batches and the counts of
+1. writes its typed rows down, since the next steps read them several times, and
+   reads the largest event time of all earlier batches and the counts of
    windows still open, both left by the previous batch;
 2. counts its own rows into the windows still open for each row;
 3. emits every window the batch closed, final and once, optionally ranked to
@@ -68,11 +69,14 @@ class WindowStream:
     def process(self, events: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch of typed, accepted events."""
         spark = events.sparkSession
+        typed = events.select(*self.keys, self.seq_col, "ts", self.where().alias("_counts"))
+        self.state.write(typed, "rows", batch_id)
+        rows = self.state.read(spark, "rows", batch_id, typed.schema)
         prev = self.state.read(spark, "max", batch_id - 1, MAX_SCHEMA).first()
         carried = prev[0] if prev else None
-        fresh = replay_window_counts(events, self.keys, self.seq_col, "ts", self.size,
-                                     self.slide, self.delay, self.where(), carried=carried)
-        batch_max = events.agg(F.max("ts")).first()[0]
+        fresh = replay_window_counts(rows, self.keys, self.seq_col, "ts", self.size,
+                                     self.slide, self.delay, F.col("_counts"), carried=carried)
+        batch_max = rows.agg(F.max("ts")).first()[0]
         new_max = max([t for t in (carried, batch_max) if t is not None], default=None)
         open_before = self.state.read(spark, "open", batch_id - 1, self.counts_schema)
         merged = fresh if prev is None else (
