@@ -19,3 +19,9 @@ def test_only_what_is_left_of_windows_is_shuffled(spark, data_root, capsys, job,
     job(spark, f"{data_root}/sf0.001").explain()
     above = capsys.readouterr().out.split("explode(sequence(")[0]
     assert above.count("Exchange") == times
+
+
+def test_pane_counts_are_sorted_in_small_shares(spark, data_root):
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counts = leaderboards.item_view_counts(spark, f"{data_root}/sf0.001")
+    assert counts.rdd.getNumPartitions() == 4 * usual

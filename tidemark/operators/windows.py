@@ -22,6 +22,10 @@ from pyspark.sql import functions as F
 from tidemark.functions.timecols import from_micros, micros, window_end_list
 
 
+#: Partitions of pane counts for each shuffle partition. Sorting them takes several times the memory of other steps.
+SHARES = 4
+
+
 def _keys(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
@@ -30,10 +34,11 @@ def over_windows(counts: DataFrame, keys: Sequence[str], first: Column, last: Co
     """``*keys, _end, _c``: the sums of ``_c`` for each key and window number ``_end``.
 
     A row counts in the windows ``first`` to ``last``, if there are any. Each key's
-    rows come to one partition. Their number is not reduced to fit the small rows
-    that are shuffled, since many times as many come out.
+    rows come to one partition. There are ``SHARES`` times as many partitions as
+    usual, and they are not reduced to fit the small rows that are shuffled, since many
+    times as many come out.
     """
-    partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = SHARES * int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spans = counts.select(*keys, "_c", first.cast("bigint").alias("_first"), (last + 1).cast("bigint").alias("_after"))
     steps = (spans.where(F.col("_first") < F.col("_after")).repartition(partitions, *keys)
              .select(*keys, F.inline(F.array(F.struct(F.col("_first").alias("_at"), F.col("_c").alias("_step")),
