@@ -1,7 +1,8 @@
 """From raw documents to training shards, in five stages.
 
 Each stage works on what the one before it kept and is written before the next
-one starts, so a lost executor never costs more than the current stage.
+one starts, so a lost executor never costs more than the current stage. The
+stages read these files where they are and keep no copies of the texts.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ def good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    return ngram_join.one_of_each(docs)
+    return ngram_join.one_of_each(docs, stored=True)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,7 +29,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    return mixing.mixed(docs)
+    return mixing.mixed(docs, stored=True)
 
 
 def training_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

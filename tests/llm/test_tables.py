@@ -25,6 +25,25 @@ def test_rows_are_taken_as_often_as_asked(spark):
     assert tables.picked(kept, times.limit(0)).count() == tables.picked(tables.written(kept.limit(0), "test"), times).count() == 0
 
 
+def test_stored_rows_are_numbered_where_they_are(spark, tmp_path):
+    docs = spark.range(9000).select(F.lit(None).cast("long").alias("row"), "id", F.lit("a").alias("_metadata"), F.lit("b").alias("path"))
+    docs.repartition(3).write.option("parquet.block.size", 20_000).option("parquet.page.size.row.check.min", 1).parquet(f"{tmp_path}/made up")
+    docs = spark.read.parquet(f"{tmp_path}/made up")
+    kept = tables.numbered(docs, "test", stored=True)
+    assert set(docs.inputFiles()) < set(kept.inputFiles())  # besides them, only a table of their names is read
+    found = {r.row: r.id for r in kept.select("row", "doc.id").collect()}
+    assert sorted(found.values()) == list(range(9000))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10k")  # files in other splits
+    try:
+        assert {r.row: r.id for r in kept.select("row", "doc.id").collect()} == found
+        picked = tables.picked(kept, kept.where("doc.id % 3 = 0").selectExpr("row", "2 as times"))
+        assert sorted(r.id for r in picked.select("doc.id").collect()) == sorted([*range(0, 9000, 3)] * 2)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert tables.numbered(spark.read.schema(docs.schema).parquet(str(tmp_path / "made up")).limit(0), "test").count() == 0
+
+
 def test_texts_stay_in_place_while_their_verdicts_are_small(spark):
     kept = tables.numbered(spark.range(50000).select("id", F.sha2(F.col("id").cast("string"), 256).alias("text")), "test")
     times = kept.select("row", F.expr("cast(pmod(xxhash64(row), 3) as int)").alias("times"))

@@ -124,9 +124,9 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return copies(units).select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
 
-def mixed(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs``, each as often as the mix takes it."""
-    kept = tables.numbered(docs, "mixing-rows")
+def mixed(docs: DataFrame, stored: bool = False) -> DataFrame:
+    """The rows of ``docs``, each as often as the mix takes it; ``stored`` as in :func:`tables.numbered`."""
+    kept = tables.numbered(docs, "mixing-rows", stored)
     size = F.coalesce(F.regexp_count("doc.text", F.lit(WORD)), F.lit(0)).cast("long")
     taken = copies(kept.select("row", "doc.doc_id", "doc.source", size.alias("size"))).where("copies > 0")
     return tables.picked(kept, taken.select("row", F.col("copies").alias("times"))).select("doc.*")

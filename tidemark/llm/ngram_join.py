@@ -170,21 +170,20 @@ def shared_shingles(docs: DataFrame, size: int, at_least: Fraction) -> DataFrame
 
 
 def prefixes(sets: DataFrame, order: int, at_least: Fraction) -> DataFrame:
-    """(set, group, shingle) for the shared shingles in each set's prefix under one order."""
+    """(set, shingle) for the shared shingles in each set's prefix under one order."""
     seed = np.uint64(order)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = (batch.column(k).to_pylist() for k in ("set", "group", "n", "shingles", "sets"))
-            for name, group, n, raw, count in zip(*columns):
+            columns = (batch.column(k).to_pylist() for k in ("set", "n", "shingles", "sets"))
+            for name, n, raw, count in zip(*columns):
                 shingle = np.frombuffer(raw, np.uint64)
                 alone = n - len(shingle)
                 length = n - int(needed(np.int64(n), at_least)) + 1 - alone
                 first = np.lexsort((words.mixed(shingle ^ seed), np.frombuffer(count, np.uint32)))[:length]
-                yield pa.record_batch({"set": np.full(length, name), "group": np.full(length, group),
-                                       "shingle": shingle[first].view(np.int64)})
+                yield pa.record_batch({"set": np.full(length, name), "shingle": shingle[first].view(np.int64)})
 
-    return sets.select("set", "group", "n", "shingles", "sets").mapInArrow(run, "set long, group long, shingle long")
+    return sets.select("set", "n", "shingles", "sets").mapInArrow(run, "set long, shingle long")
 
 
 def linked(names: list[int], sizes: list[int], sets: list[np.ndarray], at_least: Fraction) -> list[tuple[int, int]]:
@@ -249,15 +248,19 @@ def linked(names: list[int], sizes: list[int], sets: list[np.ndarray], at_least:
     return pairs
 
 
-def links(sets: DataFrame, at_least: Fraction) -> DataFrame:
-    """Pairs of sets of the same group that connect what links connect, found block by block."""
-    sizes = sets.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+def links(sets: DataFrame, groups: DataFrame, at_least: Fraction) -> DataFrame:
+    """Pairs of sets of the same group that connect what links connect, found block by block.
+
+    The blocks that a set meets follow from ``groups`` (set, group) alone, so its shingles are joined last.
+    """
+    sizes = groups.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
     other = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0)))
                       .otherwise(F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: i != F.col("own"))))
-    met = (sets.select("group", "set", "n", "shingles").join(sizes, "group").withColumn("own", own)
+    met = (groups.join(sizes, "group").withColumn("own", own)
            .withColumn("other", other)
            .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")))
+    met = tables.written(met.select("group", "low", "high", "set"), "ngram-blocks")
 
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by([("n", "ascending"), ("set", "ascending")])
@@ -265,7 +268,7 @@ def links(sets: DataFrame, at_least: Fraction) -> DataFrame:
         pairs = linked(table.column("set").to_pylist(), table.column("n").to_pylist(), values, at_least)
         return pa.table({"a": pa.array([p[0] for p in pairs], pa.int64()), "b": pa.array([p[1] for p in pairs], pa.int64())})
 
-    return (met.select("group", "low", "high", "set", "n", "shingles")
+    return (sets.select("set", "n", "shingles").join(met, "set").select("group", "low", "high", "set", "n", "shingles")
             .groupBy("group", "low", "high").applyInArrow(run, "a long, b long"))
 
 
@@ -281,15 +284,16 @@ def classes(docs: DataFrame, size: int = 5, at_least: Fraction = Fraction(4, 5))
     """
     known = tables.written(profiles(docs, size), "ngram-profiles")
     some = likely(docs.select(F.col("doc_id"), "text"), known, size, at_least)
-    sets = tables.written(shared_shingles(some, size, at_least).withColumn("group", F.lit(0).cast("long")), "ngram-sets")
+    sets = tables.written(shared_shingles(some, size, at_least), "ngram-sets")
+    groups = None
     for order in range(ORDERS):
         met = prefixes(sets, order, at_least)
+        met = met.join(groups, "set") if order else met.withColumn("group", F.lit(0).cast("long"))
         first = met.groupBy("group", "shingle").agg(F.min("set").alias("first"), F.max("set").alias("last")).where("first < last")
         edges = met.join(first, ["group", "shingle"]).where("set > first").select("set", "first").distinct()
         groups = components.connected(edges)
-        groups = groups.union(groups.select("component", "component").distinct()).toDF("set", "group")
-        sets = sets.drop("group").join(groups, "set")
-    found = components.connected(links(sets, at_least)).toDF("set", "root")
+        groups = tables.written(groups.union(groups.select("component", "component").distinct()).toDF("set", "group"), "ngram-groups")
+    found = components.connected(links(sets, groups, at_least)).toDF("set", "root")
     roots = known.where("n > 0").groupBy("set").agg(F.min("doc_id").alias("least")).join(found, "set", "left")
     least = roots.withColumn("root", F.coalesce("root", "set"))
     component = least.groupBy("root").agg(F.min("least").alias("component_id"))
@@ -304,9 +308,12 @@ def linked_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return classes(tables.read(spark, source_dir, "documents"), 3, Fraction(9, 10))
 
 
-def one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each class of near copies: five-word shingles, similarity 0.8 or more."""
-    kept = tables.numbered(docs, "ngram-rows")
+def one_of_each(docs: DataFrame, stored: bool = False) -> DataFrame:
+    """``docs`` with one row of each class of near copies: five-word shingles, similarity 0.8 or more.
+
+    ``stored`` as in :func:`tables.numbered`.
+    """
+    kept = tables.numbered(docs, "ngram-rows", stored)
     found = classes(kept.select(F.col("row").alias("doc_id"), "doc.text"))
     others = tables.written(found.where("doc_id != component_id").select(F.col("doc_id").alias("row")), "ngram-copies")
     return tables.without(kept, others).select("doc.*")
